@@ -1,7 +1,7 @@
 """Score propagation over the retweet graph: undamped rounds and damped PageRank.
 
-Both loops keep the graph as a *link table* ``(src, dst, share)`` with
-``share = 1 / out_degree(src)``, computed once, hash-partitioned by ``src`` and
+Both loops keep the graph as a *link table* ``(src, dst, out_degree)``,
+computed once, hash-partitioned by ``src`` and
 checkpointed, so each round shuffles only the scores (one row per vertex) and
 the incoming sums (partially aggregated per target before the shuffle).  The
 scores are checkpointed to the shared checkpoint folder every round, which
@@ -54,12 +54,10 @@ class NotConverged(RuntimeError):
 
 
 def link_table(edges: DataFrame) -> DataFrame:
-    """Distinct edges with each source's share ``1 / out_degree``, partitioned by source."""
+    """Distinct edges with the source's out-degree, partitioned by source."""
     d = distinct_edges(edges)
     degrees = d.groupBy("src").agg(F.count("*").alias("_out"))
-    links = d.join(degrees, "src").select(
-        "src", "dst", (F.lit(1.0) / F.col("_out")).alias("share")
-    )
+    links = d.join(degrees, "src").select("src", "dst", F.col("_out").alias("out_degree"))
     return links.repartition("src")
 
 
@@ -69,7 +67,7 @@ def _received(links: DataFrame, scores: DataFrame) -> DataFrame:
     return (
         links.join(sending, "src")
         .groupBy("dst")
-        .agg(F.sum(F.col("_s") * F.col("share")).alias("received"))
+        .agg(F.sum(F.col("_s") / F.col("out_degree")).alias("received"))
     )
 
 
@@ -81,7 +79,7 @@ def rank_contributions(edges: DataFrame, scores: DataFrame) -> DataFrame:
     links = link_table(edges)
     sending = scores.select(F.col("screen_name").alias("src"), "score")
     return links.join(sending, "src").select(
-        "src", "dst", (F.col("score") * F.col("share")).alias("contribution")
+        "src", "dst", (F.col("score") / F.col("out_degree")).alias("contribution")
     )
 
 

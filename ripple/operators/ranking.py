@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ripple.operators.retweets import AUTHOR, RT, is_counted, retweet_observations
+from ripple.operators.retweets import author, rt, is_counted, retweet_observations
 
 DEFAULT_K = 20
 
@@ -53,7 +53,7 @@ def peak_retweets_per_user(observations: DataFrame) -> DataFrame:
 def max_retweets_per_text(tweets: DataFrame) -> DataFrame:
     """Highest *outer* counter per ``(author, original text)``; non-retweets form one null group."""
     return tweets.groupBy(
-        AUTHOR.alias("retweeted_screen_name"), RT["text"].alias("text")
+        author().alias("retweeted_screen_name"), rt()["text"].alias("text")
     ).agg(F.max("retweet_count").alias("retweets"))
 
 
@@ -142,9 +142,9 @@ def top_influencers_per_group(tweets: DataFrame, group: Column, group_name: str,
     """Per-group ranking: totals computed within each group's rows only."""
     rows = tweets.where(is_counted() & group.isNotNull()).select(
         group.alias(group_name),
-        AUTHOR.alias("screen_name"),
-        RT["id"].alias("tweet_id"),
-        RT["retweet_count"].alias("retweet_count"),
+        author().alias("screen_name"),
+        rt()["id"].alias("tweet_id"),
+        rt()["retweet_count"].alias("retweet_count"),
     )
     per_tweet = rows.groupBy(group_name, "screen_name", "tweet_id").agg(
         F.max("retweet_count").alias("retweets")

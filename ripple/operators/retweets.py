@@ -13,22 +13,33 @@ from pyspark.sql import functions as F
 
 from ripple.functions.timeparse import months_before, status_time
 
-RT = F.col("retweeted_status")
-AUTHOR = RT["user"]["screen_name"]
-RETWEETER = F.col("user.screen_name")
+
+def rt() -> Column:
+    """The embedded original status."""
+    return F.col("retweeted_status")
+
+
+def author() -> Column:
+    """The original's author name."""
+    return F.col("retweeted_status.user.screen_name")
+
+
+def retweeter() -> Column:
+    """The posting user's name (the retweeter, for a retweet)."""
+    return F.col("user.screen_name")
 
 
 def is_retweet() -> Column:
-    return RT.isNotNull()
+    return rt().isNotNull()
 
 
 def is_counted() -> Column:
     """A sighting that counts for the rankings: original id, counter and author known."""
     return (
-        RT.isNotNull()
-        & RT["id"].isNotNull()
-        & RT["retweet_count"].isNotNull()
-        & AUTHOR.isNotNull()
+        rt().isNotNull()
+        & rt()["id"].isNotNull()
+        & rt()["retweet_count"].isNotNull()
+        & author().isNotNull()
     )
 
 
@@ -49,16 +60,16 @@ def retweet_observations(tweets: DataFrame) -> DataFrame:
     ``retweet_count`` the cumulative counter seen at that moment.
     """
     return counted_rows(tweets).select(
-        AUTHOR.alias("screen_name"),
-        RT["id"].alias("tweet_id"),
-        RT["retweet_count"].alias("retweet_count"),
+        author().alias("screen_name"),
+        rt()["id"].alias("tweet_id"),
+        rt()["retweet_count"].alias("retweet_count"),
     )
 
 
 def retweet_edges(tweets: DataFrame) -> DataFrame:
     """Retweeter -> author for every retweet with both names; repeats and self-loops kept."""
-    return tweets.where(is_retweet() & RETWEETER.isNotNull() & AUTHOR.isNotNull()).select(
-        RETWEETER.alias("src"), AUTHOR.alias("dst")
+    return tweets.where(is_retweet() & retweeter().isNotNull() & author().isNotNull()).select(
+        retweeter().alias("src"), author().alias("dst")
     )
 
 
@@ -80,11 +91,11 @@ def filter_past_month(tweets: DataFrame, as_of: datetime, months: int = 1) -> Da
 
 def topic_match(keywords: list[str]) -> Column:
     """True when the original's lower-cased text contains any keyword."""
-    text = F.lower(RT["text"])
+    text = F.lower(rt()["text"])
     cond = F.lit(False)
     for kw in keywords:
         cond = cond | text.contains(kw.lower())
-    return RT.isNotNull() & RT["text"].isNotNull() & cond
+    return rt().isNotNull() & rt()["text"].isNotNull() & cond
 
 
 def filter_topic(tweets: DataFrame, keywords: list[str]) -> DataFrame:

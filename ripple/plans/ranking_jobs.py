@@ -18,8 +18,8 @@ from ripple.functions.timeparse import status_time, utc_date, week_start
 from ripple.operators import ranking as R
 from ripple.operators.common import global_row_number
 from ripple.operators.retweets import (
-    AUTHOR,
-    RT,
+    author,
+    rt,
     counted_rows,
     filter_past_month,
     filter_topic,
@@ -207,7 +207,7 @@ def text_vs_id_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         "screen_name", F.col("total_retweets").alias("total_by_id"), "originals"
     )
     by_text = (
-        R.totals_by_text(R.max_retweets_per_text(tweets.where(AUTHOR.isNotNull())))
+        R.totals_by_text(R.max_retweets_per_text(tweets.where(author().isNotNull())))
         .select(
             F.col("retweeted_screen_name").alias("screen_name"),
             F.col("total_retweets").alias("total_by_text"),
@@ -307,8 +307,8 @@ def filter_past_month_report(spark: SparkSession, tables_dir: str,
         "id",
         status_time("created_at").alias("created_at"),
         F.col("user.screen_name").alias("screen_name"),
-        RT["id"].alias("rt_id"),
-        RT["retweet_count"].alias("rt_retweet_count"),
+        rt()["id"].alias("rt_id"),
+        rt()["retweet_count"].alias("rt_retweet_count"),
     )
 
 
@@ -327,9 +327,9 @@ def filter_topic_report(spark: SparkSession, tables_dir: str,
     return kept.select(
         "id",
         F.col("user.screen_name").alias("screen_name"),
-        RT["id"].alias("rt_id"),
-        AUTHOR.alias("rt_screen_name"),
-        RT["text"].alias("rt_text"),
+        rt()["id"].alias("rt_id"),
+        author().alias("rt_screen_name"),
+        rt()["text"].alias("rt_text"),
     )
 
 
@@ -439,10 +439,10 @@ TOP_INFLUENCERS_PER_LANGUAGE_SQL = _per_group_sql("lang", "lang", 5, "position")
 def top_originals(spark: SparkSession, tables_dir: str, k: int = R.DEFAULT_K) -> DataFrame:
     """The ``k`` original tweets with the highest observed counter."""
     rows = counted_rows(read_tweets(spark, tables_dir))
-    per_tweet = rows.groupBy(AUTHOR.alias("screen_name"), RT["id"].alias("tweet_id")).agg(
-        F.max(RT["retweet_count"]).alias("max_retweets"),
+    per_tweet = rows.groupBy(author().alias("screen_name"), rt()["id"].alias("tweet_id")).agg(
+        F.max(rt()["retweet_count"]).alias("max_retweets"),
         F.count("*").alias("sightings"),
-        F.max(RT["text"]).alias("text"),
+        F.max(rt()["text"]).alias("text"),
     )
     order = [F.col("max_retweets").desc(), F.col("tweet_id").asc(), F.col("screen_name").asc()]
     return R.ranked_top_k(per_tweet, order, k).select(
@@ -497,13 +497,13 @@ def shared_text_originals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Texts an author published under more than one original id."""
     tweets = read_tweets(spark, tables_dir)
     rows = tweets.where(
-        RT.isNotNull() & AUTHOR.isNotNull() & RT["id"].isNotNull() & RT["text"].isNotNull()
+        rt().isNotNull() & author().isNotNull() & rt()["id"].isNotNull() & rt()["text"].isNotNull()
     )
     return (
-        rows.groupBy(AUTHOR.alias("screen_name"), RT["text"].alias("text"))
+        rows.groupBy(author().alias("screen_name"), rt()["text"].alias("text"))
         .agg(
-            F.count_distinct(RT["id"]).alias("originals"),
-            F.max(RT["retweet_count"]).alias("max_retweets"),
+            F.count_distinct(rt()["id"]).alias("originals"),
+            F.max(rt()["retweet_count"]).alias("max_retweets"),
         )
         .where(F.col("originals") >= 2)
     )
