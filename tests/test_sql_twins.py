@@ -8,7 +8,10 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same, duck, tables_dir
+from ripple.plans import daily_rankings as DR
 from ripple.plans import graph_jobs as GJ
+from ripple.plans import ingest_jobs as IJ
+from ripple.plans import quality_reports as QR
 from ripple.plans import pagerank_jobs as PJ
 from ripple.plans import ranking_jobs as RJ
 
@@ -16,8 +19,24 @@ CASES = {
     "top_influencers": (RJ.top_influencers, RJ.RETWEET_RANKING_SQL),
     "read_rankings": (RJ.read_rankings, RJ.READ_RANKINGS_SQL),
     "merge_rankings": (RJ.merge_rankings, RJ.MERGE_RANKINGS_SQL),
-    "ranking_sql": (RJ.top_influencers_by_text_query, RJ.RANKING_SQL_JOB_SQL)
-    if hasattr(RJ, "top_influencers_by_text_query") else None,
+    "ranking_sql_job": (RJ.ranking_sql_job, RJ.RANKING_SQL_JOB_SQL),
+    "final_ranking_job": (RJ.final_ranking_job, RJ.FINAL_RANKING_SQL),
+    "topic_month_ranking_job": (RJ.topic_month_ranking_job, RJ.TOPIC_MONTH_RANKING_SQL),
+    "order_within_key": (RJ.order_within_key, RJ.ORDER_WITHIN_KEY_SQL),
+    "graph_building_job": (GJ.graph_building_job, GJ.GRAPH_BUILDING_SQL),
+    "pagerank_job": (PJ.pagerank_job, PJ.PAGERANK_JOB_SQL),
+    "pagerank_undamped_rounds": (PJ.pagerank_undamped_rounds, PJ.PAGERANK_UNDAMPED_ROUNDS_SQL),
+    "observation_table_job": (IJ.observation_table_job, IJ.OBSERVATION_TABLE_SQL),
+    "counter_regressions": (QR.counter_regressions, QR.COUNTER_REGRESSIONS_SQL),
+    "counter_mismatch": (QR.counter_mismatch, QR.COUNTER_MISMATCH_SQL),
+    "duplicate_sightings": (QR.duplicate_sightings, QR.DUPLICATE_SIGHTINGS_SQL),
+    "late_arrivals": (QR.late_arrivals, QR.LATE_ARRIVALS_SQL),
+    "name_case_collisions": (QR.name_case_collisions, QR.NAME_CASE_COLLISIONS_SQL),
+    "hourly_retweet_volume": (QR.hourly_retweet_volume, QR.HOURLY_RETWEET_VOLUME_SQL),
+    "author_activity_span": (QR.author_activity_span, QR.AUTHOR_ACTIVITY_SPAN_SQL),
+    "retweet_delay_stats": (QR.retweet_delay_stats, QR.RETWEET_DELAY_STATS_SQL),
+    "daily_author_totals": (DR.daily_author_totals, DR.DAILY_AUTHOR_TOTALS_SQL),
+    "rank_movement_daily": (DR.rank_movement_daily, DR.RANK_MOVEMENT_DAILY_SQL),
     "text_vs_id_totals": (RJ.text_vs_id_totals, RJ.TEXT_VS_ID_TOTALS_SQL),
     "filter_past_month": (RJ.filter_past_month_report, RJ.FILTER_PAST_MONTH_SQL),
     "filter_topic": (RJ.filter_topic_report, RJ.FILTER_TOPIC_SQL),
@@ -42,7 +61,6 @@ CASES = {
     "watchlist_subgraph": (GJ.watchlist_subgraph, GJ.WATCHLIST_SUBGRAPH_SQL),
     "score_snapshot_diff": (PJ.score_snapshot_diff, PJ.SCORE_SNAPSHOT_DIFF_SQL),
 }
-CASES = {k: v for k, v in CASES.items() if v is not None}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
