@@ -10,6 +10,7 @@ import pytest
 from conftest import assert_same, duck, tables_dir
 from ripple.plans import daily_rankings as DR
 from ripple.plans import graph_jobs as GJ
+from ripple.plans import incremental_jobs as IJ2
 from ripple.plans import ingest_jobs as IJ
 from ripple.plans import quality_reports as QR
 from ripple.plans import pagerank_jobs as PJ
@@ -69,3 +70,17 @@ def test_matches_sql(spark, folder, name):
     fn, sql = CASES[name]
     where = tables_dir(folder)
     assert_same(fn(spark, where), duck(where), sql)
+
+
+INCREMENTAL = {
+    "upsert_tweet_maxima": (IJ2.upsert_tweet_maxima, IJ2.UPSERT_TWEET_MAXIMA_SQL),
+    "upsert_adjacency": (IJ2.upsert_adjacency, IJ2.UPSERT_ADJACENCY_SQL),
+    "incremental_daily_ranking": (IJ2.incremental_daily_ranking, IJ2.INCREMENTAL_DAILY_RANKING_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(INCREMENTAL))
+def test_incremental_matches_sql(spark, scratch, name):
+    fn, sql = INCREMENTAL[name]
+    where = tables_dir("odd")
+    assert_same(fn(spark, where, root=scratch + "/state"), duck(where), sql)
