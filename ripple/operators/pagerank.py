@@ -27,7 +27,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,6 +56,28 @@ class NotConverged(RuntimeError):
     """Raised when PageRank has not settled within the allowed rounds."""
 
 
+class RoundStore:
+    """Each round's scores, checkpointed to the shared checkpoint folder.
+
+    Checkpointing a round cuts the lineage, so the plan does not grow with
+    the rounds and a lost executor never forces a recompute from round 1.
+    The round's statistics are observed while the round is computed, so a
+    round is one job.
+    Spark removes a round's files once nothing refers to it (with
+    ``spark.cleaner.referenceTracking.cleanCheckpoints``).
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+
+    def save(self, df: DataFrame, i: int, *metrics) -> tuple[DataFrame, dict]:
+        if not metrics:
+            return cut_lineage(df), {}
+        observation = Observation(f"pagerank_round_{i}_{uuid.uuid4().hex[:8]}")
+        saved = cut_lineage(df.observe(observation, *metrics))
+        return saved, observation.get
+
+
 def link_table(edges: DataFrame) -> DataFrame:
     """Distinct edges with the source's out-degree, partitioned by source."""
     d = distinct_edges(edges)
@@ -61,9 +86,51 @@ def link_table(edges: DataFrame) -> DataFrame:
     return links.repartition("src")
 
 
-def _received(links: DataFrame, scores: DataFrame) -> DataFrame:
-    """Sum of shares received per target: ``(dst, received)``."""
+def cached_links(edges: DataFrame) -> DataFrame:
+    """The link table, computed once and kept by the executors for all rounds.
+
+    Cached data keeps its hash partitioning by ``src``, so the per-round join
+    with the scores shuffles only the scores (one row per vertex) and builds
+    its hash table from them; the edges are neither reshuffled, sorted nor
+    broadcast.  A lost block is recomputed from the short lineage (scan and
+    two aggregations), not from earlier rounds.
+    """
+    links = link_table(edges).persist(StorageLevel.MEMORY_AND_DISK)
+    links.count()
+    return links
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast size limit in bytes (0 when broadcasting is off)."""
+    text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").strip().lower()
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    for suffix in sorted(units, key=len, reverse=True):
+        if text.endswith(suffix):
+            return max(0, int(float(text[: -len(suffix)]) * units[suffix]))
+    return max(0, int(text))
+
+
+def score_bytes(scores: DataFrame) -> int:
+    """An upper bound of the bytes a ``(screen_name, score)`` table takes when sent."""
+    row = F.coalesce(F.length("screen_name"), F.lit(0)) * F.lit(4) + F.lit(32)
+    return int(scores.agg(F.sum(row)).first()[0] or 0)
+
+
+def sending_side(scores: DataFrame, small: bool) -> DataFrame:
+    """Scores renamed for the join with the links, with the join strategy fixed.
+
+    ``small`` is decided from a measured size bound: then the scores are
+    broadcast and the links are read in place.  Otherwise the scores are
+    shuffled to the links' partitioning and a hash table is built from them;
+    the links are never broadcast.
+    """
     sending = scores.select(F.col("screen_name").alias("src"), F.col("score").alias("_s"))
+    return F.broadcast(sending) if small else sending.hint("shuffle_hash")
+
+
+def _received(links: DataFrame, scores: DataFrame, small: bool = False) -> DataFrame:
+    """Sum of shares received per target: ``(dst, received)``."""
+    sending = sending_side(scores, small)
     return (
         links.join(sending, "src")
         .groupBy("dst")
@@ -98,19 +165,26 @@ def pagerank_rounds(edges: DataFrame, rounds: int, scores: DataFrame | None = No
     ``on_round(i, scores)`` is called after each round with the materialised
     scores, e.g. to save a snapshot that a later run can resume from.
     """
-    links = cut_lineage(link_table(edges))
+    links = cached_links(edges)
     if scores is None:
         scores = links.select(F.col("src").alias("screen_name")).distinct().withColumn(
             "score", F.lit(1.0)
         )
     current = scores.select("screen_name", "score")
+    store = RoundStore(edges.sparkSession)
+    # Scores only ever cover the start set and the link targets: bound once.
+    bound = score_bytes(current) + score_bytes(
+        links.select(F.col("dst").alias("screen_name")).distinct()
+    )
+    small = bound <= broadcast_limit(edges.sparkSession)
     for i in range(1, rounds + 1):
-        received = _received(links, current)
-        current = cut_lineage(
-            received.select(F.col("dst").alias("screen_name"), F.col("received").alias("score"))
+        received = _received(links, current, small)
+        current, _ = store.save(
+            received.select(F.col("dst").alias("screen_name"), F.col("received").alias("score")), i
         )
         if on_round is not None:
             on_round(i, current)
+    links.unpersist()
     return current
 
 
@@ -142,7 +216,7 @@ def pagerank_converged(
     vertex set gives an empty result.
     """
     spark = edges.sparkSession
-    links = cut_lineage(link_table(edges))
+    links = cached_links(edges)
     if vertices is None:
         vertices = links.select(F.col("src").alias("screen_name")).union(
             links.select(F.col("dst").alias("screen_name"))
@@ -163,36 +237,56 @@ def pagerank_converged(
     ).first()
     n = int(counts["n"])
     if n == 0:
+        links.unpersist()
         return PageRankResult(state.select("screen_name", "score"), [], 0)
     dangling_total = float(counts["nd"])
+    small = score_bytes(state) <= broadcast_limit(spark)
     trace: list[tuple] = []
+    store = RoundStore(spark)
     for rnd in range(1, max_iter + 1):
-        received = _received(links, state)
+        # One aggregation per round: each vertex's incoming shares and its own
+        # previous row meet in the same group, so no join back to the state.
+        shares = links.join(sending_side(state, small), "src").select(
+            F.col("dst").alias("screen_name"),
+            (F.col("_s") / F.col("out_degree")).alias("_in"),
+            F.lit(None).cast("double").alias("_old"),
+            F.lit(None).cast("boolean").alias("dangling"),
+        )
+        own = state.select(
+            "screen_name", F.lit(0.0).alias("_in"), F.col("score").alias("_old"), "dangling"
+        )
+        grouped = shares.unionByName(own).groupBy("screen_name").agg(
+            F.sum("_in").alias("received"),
+            F.max("_old").alias("_old"),
+            F.max("dangling").alias("dangling"),
+        )
         teleport = F.lit(1.0 - damping) + F.lit(damping) * (
-            F.coalesce(F.col("received"), F.lit(0.0)) + F.lit(dangling_total / n)
+            F.col("received") + F.lit(dangling_total / n)
         )
-        nxt = cut_lineage(
-            state.join(received, state["screen_name"] == received["dst"], "left").select(
-                "screen_name",
-                "dangling",
-                teleport.alias("score"),
-                F.abs(teleport - F.col("score")).alias("_change"),
-            )
+        nxt = grouped.select(
+            "screen_name",
+            "dangling",
+            teleport.alias("score"),
+            F.abs(teleport - F.col("_old")).alias("_change"),
         )
-        stats = nxt.agg(
+        state, stats = store.save(
+            nxt,
+            rnd,
             F.avg("_change").alias("mean"),
             F.max("_change").alias("max"),
             F.sum("score").alias("total"),
             F.sum(F.when(F.col("dangling"), F.col("score")).otherwise(0.0)).alias("dangling"),
-        ).first()
+        )
         trace.append(
             (rnd, float(stats["mean"]), float(stats["max"]), float(stats["total"]),
              float(stats["dangling"]))
         )
-        state = nxt.select("screen_name", "dangling", "score")
+        state = state.select("screen_name", "dangling", "score")
         dangling_total = float(stats["dangling"])
         if stats["mean"] < tol:
+            links.unpersist()
             return PageRankResult(state.select("screen_name", "score"), trace, n)
+    links.unpersist()
     raise NotConverged(f"PageRank did not settle within {max_iter} rounds")
 
 

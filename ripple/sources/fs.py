@@ -33,3 +33,10 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [status.getPath().getName() for status in fs.listStatus(p)]
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder this process wrote earlier in the same run."""
+    fs, p = _fs_and_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
