@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same, duck, tables_dir
+from compare import assert_same, duck, tables_dir
 from ripple.plans import daily_rankings as DR
 from ripple.plans import graph_jobs as GJ
 from ripple.plans import incremental_jobs as IJ2
