@@ -158,12 +158,14 @@ def pagerank_step(edges: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def pagerank_rounds(edges: DataFrame, rounds: int, scores: DataFrame | None = None,
-                    on_round=None) -> DataFrame:
+                    materialize=None) -> DataFrame:
     """Repeat the undamped round ``rounds`` times.
 
     Starts from ``scores`` (a saved snapshot) or from score 1 per source.
-    ``on_round(i, scores)`` is called after each round with the materialised
-    scores, e.g. to save a snapshot that a later run can resume from.
+    Each round's scores are cut from the lineage before the next round:
+    checkpointed, or, when ``materialize(i, scores)`` is given, written by it
+    (e.g. as a snapshot a later run can resume from) and read back from what
+    it returns.
     """
     links = cached_links(edges)
     if scores is None:
@@ -179,11 +181,11 @@ def pagerank_rounds(edges: DataFrame, rounds: int, scores: DataFrame | None = No
     small = bound <= broadcast_limit(edges.sparkSession)
     for i in range(1, rounds + 1):
         received = _received(links, current, small)
-        current, _ = store.save(
-            received.select(F.col("dst").alias("screen_name"), F.col("received").alias("score")), i
-        )
-        if on_round is not None:
-            on_round(i, current)
+        new = received.select(F.col("dst").alias("screen_name"), F.col("received").alias("score"))
+        if materialize is None:
+            current, _ = store.save(new, i)
+        else:
+            current = materialize(i, new)
     links.unpersist()
     return current
 

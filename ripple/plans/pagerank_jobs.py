@@ -75,10 +75,11 @@ def undamped_rounds_to_files(edges: DataFrame, rounds: int, root: str) -> DataFr
         return read_snapshot(spark, root, rounds)
     scores = read_snapshot(spark, root, done)
 
-    def save(i: int, current: DataFrame) -> None:
+    def save(i: int, current: DataFrame) -> DataFrame:
         write_scores(current, score_snapshot_path(root, done + i))
+        return read_snapshot(spark, root, done + i)
 
-    return PR.pagerank_rounds(edges, rounds - done, scores, on_round=save)
+    return PR.pagerank_rounds(edges, rounds - done, scores, materialize=save)
 
 
 def pagerank_undamped_rounds(spark: SparkSession, tables_dir: str, rounds: int = UNDAMPED_ROUNDS,
@@ -105,9 +106,11 @@ def pagerank_job(spark: SparkSession, tables_dir: str, output: str | None = None
     target = score_snapshot_path(output or work_path(spark, "pagerank_job"), latest + 1)
     if fs.is_committed(spark, target):
         return read_snapshot_path(spark, target)
-    scores = PR.pagerank_rounds(edges, 1, start.select("screen_name", "score"))
-    write_scores(scores, target)
-    return scores
+    def save(_: int, scores: DataFrame) -> DataFrame:
+        write_scores(scores, target)
+        return read_snapshot_path(spark, target)
+
+    return PR.pagerank_rounds(edges, 1, start.select("screen_name", "score"), materialize=save)
 
 
 def read_snapshot_path(spark: SparkSession, path: str) -> DataFrame:
