@@ -9,10 +9,14 @@ that run locally (tests, a laptop) may pass ``checkpoint_dir`` to
 
 from __future__ import annotations
 
+import logging
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+_log = logging.getLogger(__name__)
+
 # Settings every session of this library wants: UTC session time, adaptive
 # execution with skew handling, and Arrow for the few pandas hand-offs.
 DEFAULT_CONF = {
@@ -58,13 +62,18 @@ def checkpoint_folder(spark: SparkSession, required: bool = True) -> str | None:
     """The shared folder for checkpoints and intermediate tables.
 
     Reads the context's checkpoint directory, falling back to the
-    ``spark.checkpoint.dir`` setting.  Raises when ``required`` and neither is
-    set, rather than inventing a machine-local folder.
+    ``spark.checkpoint.dir`` setting.  A session in local mode, where the
+    local disk is the only storage there is, gets a fresh folder of its own
+    when neither is set.  A cluster session without the setting raises when
+    ``required``, rather than using one machine's disk.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir()
     if not folder:
         folder = sc.getConf().get("spark.checkpoint.dir", None)
+        if not folder and required and sc.master.startswith("local"):
+            folder = tempfile.mkdtemp(prefix="ripple-checkpoints-")
+            _log.warning("local session without spark.checkpoint.dir; using %s", folder)
         if folder:
             sc.setCheckpointDir(folder)
             folder = sc.getCheckpointDir()
