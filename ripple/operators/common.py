@@ -18,14 +18,47 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def group_row_number(df: DataFrame, keys: list[str], order: list[Column],
+                     name: str = "position") -> DataFrame:
+    """Number the rows of each key group 1..n in ``order``, without one task per group.
+
+    A window partitioned by the keys would put a whole group in one task, and
+    one group may hold a large share of all rows.  Instead the rows are
+    range-partitioned on the keys *and* the order, so a large group spans
+    several partitions; the sorted rows are materialised once (every later
+    use sees the same partitions), each (group, partition) slice is counted,
+    and a row's number is its position in its slice plus the row count of
+    the group's earlier slices.  ``order`` must be a total order within a
+    group for the numbering to be repeatable.
+    """
+    ordered = cut_lineage(
+        df.orderBy(*[F.col(k).asc_nulls_last() for k in keys], *order).select(
+            "*",
+            F.spark_partition_id().alias("_part"),
+            F.monotonically_increasing_id().alias("_seq"),
+        )
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ordered.groupBy(*keys, "_part").agg(F.count("*").alias("_rows")).select(
+        *keys, "_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset")
+    )
+    within = Window.partitionBy(*keys, "_part").orderBy("_seq")
+    join_keys = [ordered[k].eqNullSafe(offsets[k]) for k in keys] + [
+        ordered["_part"] == offsets["_part"]
+    ]
+    joined = ordered.join(offsets, join_keys).select(
+        ordered["*"], offsets["_offset"]
+    )
+    return joined.withColumn(
+        name, (F.col("_offset") + F.row_number().over(within)).cast("int")
+    ).drop("_part", "_seq", "_offset")
+
+
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Number all rows 1..n in ``order`` without gathering them into one task.
 
-    The rows are range-partitioned and sorted by ``order``, materialised once
-    (so every later use sees the same partitions), and each row's number is
-    its position in its partition plus the row count of all earlier
-    partitions.  Only one count per partition is ranked in a single task.
-    ``order`` must be a total order for the numbering to be repeatable.
+    The one-group case of :func:`group_row_number`: only one count per
+    partition is ranked in a single task.
     """
     ordered = cut_lineage(
         df.orderBy(*order).select(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ripple.functions.timeparse import status_time, utc_date, week_start
 from ripple.operators import ranking as R
-from ripple.operators.common import global_row_number
+from ripple.operators.common import global_row_number, group_row_number
 from ripple.operators.retweets import (
     author,
     rt,
@@ -363,11 +363,17 @@ FROM ({COUNTED_SQL}) GROUP BY 1
 
 
 def order_within_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each author's observations numbered newest original first (secondary sort)."""
+    """Each author's observations numbered newest original first (secondary sort).
+
+    Numbered with :func:`group_row_number`, so an author with a large share
+    of all sightings is spread over many tasks.  Identical observations are
+    interchangeable, so ties among them need no further order.
+    """
     obs = retweet_observations(read_tweets(spark, tables_dir))
-    return R.order_within_key(
+    numbered = group_row_number(
         obs, ["screen_name"], [F.col("tweet_id").desc(), F.col("retweet_count").desc()]
-    ).select("screen_name", F.col("position").cast("int"), "tweet_id", "retweet_count")
+    )
+    return numbered.select("screen_name", "position", "tweet_id", "retweet_count")
 
 
 ORDER_WITHIN_KEY_SQL = f"""
@@ -464,17 +470,23 @@ FROM p ORDER BY max_retweets DESC, tweet_id, screen_name LIMIT 20
 
 
 def author_tweet_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every author's originals ranked by highest counter, with each one's share of the total."""
+    """Every author's originals ranked by highest counter, with each one's share of the total.
+
+    The per-author total is a partial aggregate joined back by author, and
+    the numbering uses :func:`group_row_number`, so neither step puts a
+    prolific author's originals in one task.
+    """
     per_tweet = R.max_retweets_per_tweet(retweet_observations(read_tweets(spark, tables_dir)))
-    by_author = Window.partitionBy("screen_name")
-    ordered = by_author.orderBy(F.col("retweets").desc(), F.col("tweet_id").desc())
-    total = F.sum("retweets").over(by_author)
-    return per_tweet.select(
+    totals = per_tweet.groupBy("screen_name").agg(F.sum("retweets").alias("_total"))
+    numbered = group_row_number(
+        per_tweet, ["screen_name"], [F.col("retweets").desc(), F.col("tweet_id").desc()]
+    )
+    return numbered.join(totals, "screen_name").select(
         "screen_name",
         "tweet_id",
         F.col("retweets").alias("max_retweets"),
-        F.row_number().over(ordered).cast("int").alias("position"),
-        F.when(total != 0, F.col("retweets") / total).alias("share"),
+        "position",
+        F.when(F.col("_total") != 0, F.col("retweets") / F.col("_total")).alias("share"),
     )
 
 
