@@ -41,3 +41,21 @@ def test_summary_of_an_empty_graph(spark):
     empty = spark.createDataFrame([], "src string, dst string")
     row = graph_summary(empty).first()
     assert tuple(row) == (0, 0, 0, 0, 0, 0)
+
+
+def test_exact_medians_with_a_hot_key(spark):
+    import random
+
+    import numpy as np
+
+    from ripple.plans.quality_reports import exact_medians
+
+    rng = random.Random(7)
+    # Made-up delays: one key with many values spread over many buckets, others tiny.
+    rows = [("hot", rng.randint(-500, 200_000)) for _ in range(5000)]
+    rows += [("two", 10), ("two", 3), ("one", 42), ("even", 1), ("even", 2), ("even", 9), ("even", 4000)]
+    df = spark.createDataFrame(rows, "k string, v long")
+    got = {r["k"]: (r["n"], r["median"], r["max"]) for r in exact_medians(df, "k", "v", 1000).collect()}
+    for key in {k for k, _ in rows}:
+        values = [v for k, v in rows if k == key]
+        assert got[key] == (len(values), float(np.median(values)), max(values))

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from compare import assert_same, duck, spark_rows, tables_dir
-from ripple.operators import ranking as R
 from ripple.plans import ingest_jobs as IJ
 from ripple.plans import ranking_jobs as RJ
 from ripple.streaming import jobs as S
