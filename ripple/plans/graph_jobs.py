@@ -201,3 +201,36 @@ WITH n AS ({READ_NAMES_SQL})
 SELECT src, dst FROM ({EDGES_SQL})
 WHERE src IN (SELECT screen_name FROM n) AND dst IN (SELECT screen_name FROM n)
 """
+
+
+def follower_weighted_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per author, how many followers the users who retweeted them have in total.
+
+    Counts each distinct retweeter once, with the largest ``followers_count``
+    seen for them among the author's retweets; the author's own self-retweets
+    count like any other.  Both levels are partial aggregates, so a hot
+    author's retweeters are reduced per task before the shuffle.
+    """
+    tweets = read_tweets(spark, tables_dir)
+    rows = tweets.where(is_retweet() & author().isNotNull() & retweeter().isNotNull())
+    per_retweeter = rows.groupBy(author().alias("screen_name"), retweeter().alias("_r")).agg(
+        F.max("user.followers_count").alias("_f")
+    )
+    return per_retweeter.groupBy("screen_name").agg(
+        F.count("*").alias("retweeters"),
+        F.coalesce(F.sum("_f"), F.lit(0)).cast("bigint").alias("follower_reach"),
+    )
+
+
+FOLLOWER_WEIGHTED_REACH_SQL = """
+WITH r AS (
+  SELECT retweeted_status.user.screen_name AS screen_name, "user".screen_name AS r,
+         max("user".followers_count) AS f
+  FROM tweets
+  WHERE retweeted_status IS NOT NULL AND retweeted_status.user.screen_name IS NOT NULL
+    AND "user".screen_name IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT screen_name, count(*) AS retweeters, CAST(coalesce(sum(f), 0) AS BIGINT) AS follower_reach
+FROM r GROUP BY 1
+"""

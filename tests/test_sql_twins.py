@@ -60,6 +60,7 @@ CASES = {
     "top_retweeters": (GJ.top_retweeters, GJ.TOP_RETWEETERS_SQL),
     "retweeter_reach": (GJ.retweeter_reach, GJ.RETWEETER_REACH_SQL),
     "watchlist_subgraph": (GJ.watchlist_subgraph, GJ.WATCHLIST_SUBGRAPH_SQL),
+    "follower_weighted_reach": (GJ.follower_weighted_reach, GJ.FOLLOWER_WEIGHTED_REACH_SQL),
     "score_snapshot_diff": (PJ.score_snapshot_diff, PJ.SCORE_SNAPSHOT_DIFF_SQL),
 }
 
