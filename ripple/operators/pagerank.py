@@ -78,12 +78,16 @@ class RoundStore:
         return saved, observation.get
 
 
-def link_table(edges: DataFrame) -> DataFrame:
+# Edges per partition of the cached link table.
+LINKS_PER_PARTITION = 1_000_000
+
+
+def link_table(edges: DataFrame, partitions: int | None = None) -> DataFrame:
     """Distinct edges with the source's out-degree, partitioned by source."""
     d = distinct_edges(edges)
     degrees = d.groupBy("src").agg(F.count("*").alias("_out"))
     links = d.join(degrees, "src").select("src", "dst", F.col("_out").alias("out_degree"))
-    return links.repartition("src")
+    return links.repartition(partitions, "src") if partitions else links.repartition("src")
 
 
 def cached_links(edges: DataFrame) -> DataFrame:
@@ -93,9 +97,15 @@ def cached_links(edges: DataFrame) -> DataFrame:
     with the scores shuffles only the scores (one row per vertex) and builds
     its hash table from them; the edges are neither reshuffled, sorted nor
     broadcast.  A lost block is recomputed from the short lineage (scan and
-    two aggregations), not from earlier rounds.
+    two aggregations), not from earlier rounds.  The partition count follows
+    the edge count (``LINKS_PER_PARTITION``), up to the session's shuffle
+    partitions, so a small graph is not scanned as hundreds of tiny tasks.
     """
-    links = link_table(edges).persist(StorageLevel.MEMORY_AND_DISK)
+    spark = edges.sparkSession
+    count = distinct_edges(edges).count()
+    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    partitions = max(1, min(ceiling, -(-count // LINKS_PER_PARTITION)))
+    links = link_table(edges, partitions).persist(StorageLevel.MEMORY_AND_DISK)
     links.count()
     return links
 
