@@ -9,7 +9,7 @@ cuts the lineage (the plan does not grow with the rounds) and lets a lost
 executor's work be recovered from storage rather than recomputed from round 1.
 Only one row of statistics per round comes back to the driver.
 
-Undamped rounds (the ranking project's own rule)::
+Undamped rounds (score only moves along links; nothing is added or kept back)::
 
     new(v) = sum over edges u->v of old(u) / out_degree(u)
 

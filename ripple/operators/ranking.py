@@ -130,7 +130,12 @@ def top_influencers(tweets: DataFrame, k: int = DEFAULT_K) -> DataFrame:
 
 
 def top_influencers_by_text(tweets: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """The ranking as the documented SQL states it: by author and text, outer counter."""
+    """The ranking in its SQL form: grouped by author and original text, outer counter.
+
+    ``SELECT author, sum(m), count(*) FROM (SELECT author, text, max(retweet_count) m
+    FROM tweets GROUP BY author, text) GROUP BY author ORDER BY 2 DESC LIMIT k``, with
+    non-retweets forming one null group.
+    """
     totals = totals_by_text(max_retweets_per_text(tweets))
     return ranked_top_k(totals, by_total(name_col="retweeted_screen_name"), k).select(
         F.col("rank").cast("int"), "retweeted_screen_name", "total_retweets", "tweet_count"

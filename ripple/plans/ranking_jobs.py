@@ -158,12 +158,12 @@ FROM ({MERGE_RANKINGS_SQL}) ORDER BY total_retweets DESC, screen_name LIMIT 20
 """
 
 
-# ------------------------------------------------------- the documented SQL form
+# ------------------------------------------------------------ the SQL form
 
 
 def ranking_sql_job(spark: SparkSession, tables_dir: str, output: str | None = None,
                     k: int = R.DEFAULT_K) -> DataFrame:
-    """The ranking as documented in SQL: per author and original text, outer counter."""
+    """The ranking in its SQL form: per author and original text, with the outer counter."""
     top = R.top_influencers_by_text(read_tweets(spark, tables_dir), k)
     output = output or work_path(spark, "ranking_sql") + "/ranking"
     write_lines(

@@ -49,7 +49,7 @@ def test_peak_is_the_single_highest_counter(tweets):
     assert peak == {"ann": 5, "bob": 6, "cat": 1, "eve": 1}
 
 
-def test_documented_sql_form(tweets):
+def test_sql_form_of_the_ranking(tweets):
     rows = R.top_influencers_by_text(tweets, 20).collect()
     got = [(r["retweeted_screen_name"], r["total_retweets"], r["tweet_count"]) for r in rows]
     assert got == [("bob", 6, 1), ("ann", 5, 1), ("eve", 1, 1), ("cat", 0, 1), (None, 0, 1)]
