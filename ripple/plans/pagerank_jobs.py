@@ -51,11 +51,8 @@ def latest_committed_round(spark: SparkSession, root: str, limit: int) -> int |
 
 
 def read_snapshot(spark: SparkSession, root: str, i: int) -> DataFrame:
-    """A saved ``name<TAB>score`` snapshot as ``(screen_name, score)``."""
-    lines = spark.read.text(score_snapshot_path(root, i)).select(
-        F.lit("weight/").alias("file_name"), "value"
-    )
-    return TF.read_weights(lines).select("screen_name", "score")
+    """A snapshot this library saved (one line per name) as ``(screen_name, score)``."""
+    return read_snapshot_path(spark, score_snapshot_path(root, i))
 
 
 def undamped_rounds_to_files(edges: DataFrame, rounds: int, root: str) -> DataFrame:
@@ -115,8 +112,15 @@ def pagerank_job(spark: SparkSession, tables_dir: str, output: str | None = None
 
 
 def read_snapshot_path(spark: SparkSession, path: str) -> DataFrame:
-    lines = spark.read.text(path).select(F.lit("weight/").alias("file_name"), "value")
-    return TF.read_weights(lines).select("screen_name", "score")
+    """Read back ``name<TAB>score`` lines written by :func:`write_scores`.
+
+    Each name occurs once, so the lines are split and converted without the
+    de-duplicating aggregation that hand-kept snapshots need.
+    """
+    fields = F.split(F.col("value"), "\t")
+    return spark.read.schema("value string").text(path).select(
+        F.get(fields, 0).alias("screen_name"), F.get(fields, 1).cast("double").alias("score")
+    )
 
 
 # ------------------------------------------------------------ damped PageRank
