@@ -579,3 +579,18 @@ SELECT CAST(row_number() OVER (ORDER BY total_retweets DESC, screen_name) AS INT
        screen_name, total_retweets, originals
 FROM j
 """
+
+
+def top_influencers_by_source_file(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` most retweeted authors within each landing file's statuses.
+
+    Comparing the per-file rankings shows collectors that over- or
+    under-deliver an author.  Totals are computed within each file only.
+    """
+    tweets = read_tweets(spark, tables_dir)
+    return R.top_influencers_per_group(tweets, F.col("source_file"), "source_file", k).select(
+        "source_file", "position", "screen_name", "total_retweets"
+    )
+
+
+TOP_INFLUENCERS_BY_SOURCE_FILE_SQL = _per_group_sql("source_file", "source_file", 5, "position")

@@ -47,6 +47,8 @@ CASES = {
     "top_influencers_per_language": (RJ.top_influencers_per_language,
                                      RJ.TOP_INFLUENCERS_PER_LANGUAGE_SQL),
     "top_originals": (RJ.top_originals, RJ.TOP_ORIGINALS_SQL),
+    "top_influencers_by_source_file": (RJ.top_influencers_by_source_file,
+                                       RJ.TOP_INFLUENCERS_BY_SOURCE_FILE_SQL),
     "author_tweet_ranks": (RJ.author_tweet_ranks, RJ.AUTHOR_TWEET_RANKS_SQL),
     "shared_text_originals": (RJ.shared_text_originals, RJ.SHARED_TEXT_ORIGINALS_SQL),
     "read_names": (RJ.watchlist_names, RJ.READ_NAMES_SQL),
