@@ -85,3 +85,34 @@ def test_dedupe_keeps_latest_version(spark, scratch):
         F.max("retweet_count").alias("best"))
     joined = got.join(best, "id")
     assert joined.where(~F.col("retweet_count").eqNullSafe(F.col("best"))).count() == 0
+
+
+def strict_accept(value: str) -> bool:
+    """The acceptance rule written directly with Python's strict JSON reader."""
+    import json
+
+    try:
+        status = json.loads(value)
+    except ValueError:
+        return False
+    if not isinstance(status, dict):
+        return False
+    user = status.get("user")
+    if not isinstance(user, dict) or not isinstance(user.get("screen_name"), str):
+        return False
+    original = status.get("retweeted_status")
+    if original is None:
+        return True
+    if not isinstance(original, dict) or original.get("id") is None:
+        return False
+    author = original.get("user")
+    return isinstance(author, dict) and author.get("screen_name") is not None
+
+
+def test_acceptance_matches_a_strict_reader_on_landed_lines(spark):
+    for folder in ("odd", "sf0.01"):
+        lines = spark.read.parquet(os.path.join(tables_dir(folder), "tweet_lines.parquet"))
+        rows = SJ.parse_status_lines(lines).select("value", "reason").collect()
+        assert rows
+        for r in rows:
+            assert strict_accept(r["value"]) == (r["reason"] is None), r["value"][:200]
