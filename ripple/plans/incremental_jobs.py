@@ -160,11 +160,15 @@ def incremental_daily_ranking(spark: SparkSession, tables_dir: str, root: str |
         per_tweet = state.select("screen_name", "tweet_id", F.col("max_retweets").alias("retweets"))
         top = R.ranked_top_k(R.total_retweets_per_user(per_tweet), R.by_total(), k).select(
             F.col("rank").cast("int"), "screen_name", "total_retweets"
-        )
-        write_ranking(top, f"{root}/rankings/{INC.DAY}={day}")
-        top.withColumn("batch_day", F.to_date(F.lit(day))).write.mode("overwrite").parquet(
-            f"{root}/published/{INC.DAY}={day}"
-        )
+        ).persist()
+        try:
+            # Both outputs come from the same k rows, computed once.
+            write_ranking(top, f"{root}/rankings/{INC.DAY}={day}")
+            top.withColumn("batch_day", F.to_date(F.lit(day))).write.mode("overwrite").parquet(
+                f"{root}/published/{INC.DAY}={day}"
+            )
+        finally:
+            top.unpersist()
 
     def publish_missing() -> None:
         for day in INC.merged_days(spark, root):
