@@ -112,3 +112,23 @@ def test_decimal_rule(spark, text, ok):
 
     value = spark.range(1).select(decimal_or_null(F.lit(text)).alias("v")).first()["v"]
     assert (value is not None) == ok
+
+
+def test_read_text_lines_numbers_lines_per_file(spark, scratch):
+    import os
+
+    from ripple.sources.tables import read_text_lines
+
+    # Made-up ranking files in nested folders, as earlier runs leave them.
+    files = {"partials/a/part-0": ["ann\t7", "", "bob\t3"], "partials/b/part-1": ["cat\t1"]}
+    for name, content in files.items():
+        path = os.path.join(scratch, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as handle:
+            handle.write("\n".join(content) + "\n")
+    got = sorted(tuple(r) for r in read_text_lines(spark, scratch).collect())
+    want = sorted((name, i + 1, v) for name, content in files.items() for i, v in enumerate(content))
+    assert got == want
+    parsed = TF.read_rankings(read_text_lines(spark, scratch))
+    assert sorted((r["file_name"], r["line_no"]) for r in parsed.collect()) == [
+        ("partials/a/part-0", 1), ("partials/a/part-0", 3), ("partials/b/part-1", 1)]
