@@ -1,0 +1 @@
+"""Jobs and reports over a folder of tables: each takes ``(spark, tables_dir, ...)``."""
