@@ -26,6 +26,30 @@ REJECT_REASONS = ("blank", "malformed", "no_user", "incomplete_retweet")
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 
+def _single_object(value: F.Column) -> F.Column:
+    """True when the text holds nothing after its first complete JSON object.
+
+    Spark's JSON reader stops after the first value, so ``{...} x`` or
+    ``{...}{...}`` would otherwise parse.  With string literals blanked and
+    white space removed, a single object ends with ``}``, has balanced
+    brackets, and never has a closing bracket followed by anything other
+    than ``,``, ``}`` or ``]``.
+    """
+    skeleton = F.regexp_replace(
+        F.regexp_replace(value, r'"(?:[^"\\]|\\.)*"', '""'), r"\s+", ""
+    )
+
+    def count(ch: str) -> F.Column:
+        return F.length(skeleton) - F.length(F.regexp_replace(skeleton, "\\" + ch, ""))
+
+    return (
+        skeleton.endswith("}")
+        & ~skeleton.rlike(r"[}\]][^,}\]]")
+        & (count("{") == count("}"))
+        & (count("[") == count("]"))
+    )
+
+
 def _number(c: F.Column) -> F.Column:
     """A JSON number or quoted decimal string as bigint; other text gives null."""
     return long_or_null(F.trim(c))
@@ -44,6 +68,7 @@ def parse_status_lines(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(is_blank(F.col("value")), F.lit("blank"))
         .when(j.isNull() | j["_corrupt_record"].isNotNull(), F.lit("malformed"))
+        .when(~_single_object(F.col("value")), F.lit("malformed"))
         .when(j["user"]["screen_name"].isNull(), F.lit("no_user"))
         .when(
             rt.isNotNull() & (rt["id"].isNull() | rt["user"]["screen_name"].isNull()),

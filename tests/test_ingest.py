@@ -44,6 +44,19 @@ def test_acceptance_rules_and_reasons(spark):
                        6: "no_user", 7: "malformed", 8: "blank", 9: "blank", 10: None}
 
 
+def test_text_after_the_object_is_rejected(spark):
+    # Made-up lines: valid statuses followed by extra text, and one whose strings hold brackets.
+    values = ['{"id": 1, "user": {"screen_name": "a"}} trailing',
+              '{"id": 1, "user": {"screen_name": "a"}}{"id": 2}',
+              '{"id": 1, "user": {"screen_name": "a"}}}',
+              '{"id": 1, "user": {"screen_name": "a \\" } x {"}, "t": ["}", "]", [1]]}',
+              '  {"id": 1, "user": {"screen_name": "b"}, "e": {}}  ']
+    df = spark.createDataFrame([("x", i + 1, v) for i, v in enumerate(values)], schemas.LINE)
+    reasons = [r["reason"] for r in SJ.parse_status_lines(df).orderBy("line_no").collect()]
+    assert reasons == ["malformed", "malformed", "malformed", None, None]
+    assert [strict_accept(v) for v in values] == [False, False, False, True, True]
+
+
 def test_flat_values(spark):
     flat = {r["line_no"]: r for r in SJ.flat_statuses(
         SJ.accepted_statuses(SJ.parse_status_lines(frame(spark)))).collect()}
