@@ -34,24 +34,24 @@ def group_row_number(df: DataFrame, keys: list[str], order: list[Column],
     ordered = cut_lineage(
         df.orderBy(*[F.col(k).asc_nulls_last() for k in keys], *order).select(
             "*",
-            F.spark_partition_id().alias("_part"),
-            F.monotonically_increasing_id().alias("_seq"),
+            F.spark_partition_id().alias("_rn_part"),
+            F.monotonically_increasing_id().alias("_rn_seq"),
         )
     )
-    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = ordered.groupBy(*keys, "_part").agg(F.count("*").alias("_rows")).select(
-        *keys, "_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset")
+    earlier = Window.partitionBy(*keys).orderBy("_rn_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ordered.groupBy(*keys, "_rn_part").agg(F.count("*").alias("_rn_rows")).select(
+        *keys, "_rn_part", F.coalesce(F.sum("_rn_rows").over(earlier), F.lit(0)).alias("_rn_offset")
     )
-    within = Window.partitionBy(*keys, "_part").orderBy("_seq")
+    within = Window.partitionBy(*keys, "_rn_part").orderBy("_rn_seq")
     join_keys = [ordered[k].eqNullSafe(offsets[k]) for k in keys] + [
-        ordered["_part"] == offsets["_part"]
+        ordered["_rn_part"] == offsets["_rn_part"]
     ]
     joined = ordered.join(offsets, join_keys).select(
-        ordered["*"], offsets["_offset"]
+        ordered["*"], offsets["_rn_offset"]
     )
     return joined.withColumn(
-        name, (F.col("_offset") + F.row_number().over(within)).cast("int")
-    ).drop("_part", "_seq", "_offset")
+        name, (F.col("_rn_offset") + F.row_number().over(within)).cast("int")
+    ).drop("_rn_part", "_rn_seq", "_rn_offset")
 
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
@@ -63,17 +63,17 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") ->
     ordered = cut_lineage(
         df.orderBy(*order).select(
             "*",
-            F.spark_partition_id().alias("_part"),
-            F.monotonically_increasing_id().alias("_seq"),
+            F.spark_partition_id().alias("_rn_part"),
+            F.monotonically_increasing_id().alias("_rn_seq"),
         )
     )
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = ordered.groupBy("_part").agg(F.count("*").alias("_rows")).select(
-        "_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset")
+    earlier = Window.orderBy("_rn_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ordered.groupBy("_rn_part").agg(F.count("*").alias("_rn_rows")).select(
+        "_rn_part", F.coalesce(F.sum("_rn_rows").over(earlier), F.lit(0)).alias("_rn_offset")
     )
-    within = Window.partitionBy("_part").orderBy("_seq")
+    within = Window.partitionBy("_rn_part").orderBy("_rn_seq")
     return (
-        ordered.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + F.row_number().over(within)).cast("int"))
-        .drop("_part", "_seq", "_offset")
+        ordered.join(F.broadcast(offsets), "_rn_part")
+        .withColumn(name, (F.col("_rn_offset") + F.row_number().over(within)).cast("int"))
+        .drop("_rn_part", "_rn_seq", "_rn_offset")
     )

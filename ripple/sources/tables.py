@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripple import schemas
+from ripple.operators.common import group_row_number
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -36,8 +37,8 @@ def read_text_lines(spark: SparkSession, root: str, pattern: str = "*") -> DataF
 
     ``file_name`` is the path relative to ``root``; ``line_no`` is the 1-based
     line number within the file.  Line numbers come from the split offset of
-    each file block and the row order within it, so numbering shuffles the
-    lines once by file; use it for reports keyed by line, not for bulk parsing.
+    each file block and the row order within it; numbering sorts the lines
+    once, and a large file is numbered by many tasks, not one.
     """
     root = root.rstrip("/")
     local_root = "/" + (urlparse(root).path or root).lstrip("/")
@@ -48,16 +49,16 @@ def read_text_lines(spark: SparkSession, root: str, pattern: str = "*") -> DataF
         .select(
             "value",
             F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_seq"),
+            F.col("_metadata.file_block_start").alias("_file_block"),
+            F.monotonically_increasing_id().alias("_row_in_split"),
         )
     )
-    order = Window.partitionBy("_path").orderBy("_block", "_seq")
     relative = F.regexp_replace(F.col("_path"), "^.*?" + _escape(local_root) + "/", "")
-    return raw.select(
-        relative.alias("file_name"),
-        F.row_number().over(order).cast("bigint").alias("line_no"),
-        "value",
+    numbered = group_row_number(
+        raw, ["_path"], [F.col("_file_block"), F.col("_row_in_split")], "line_no"
+    )
+    return numbered.select(
+        relative.alias("file_name"), F.col("line_no").cast("bigint"), "value"
     )
 
 
