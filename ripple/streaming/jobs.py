@@ -154,26 +154,44 @@ def run_top_influencers(tweets: DataFrame, output: str, checkpoint: str, k: int
     """Publish the top ``k`` after every batch from per-tweet maxima kept as state.
 
     Per-batch totals are never added up: an original's maximum can span
-    batches.  The state store keeps each original's maximum; after each
-    batch the updated maxima join the maxima log and the ranking is taken
-    over the latest maximum of every original.
+    batches.  The state store keeps each original's maximum and emits the
+    ones a batch changed; they are merged into a compacted snapshot of all
+    maxima (``maxima/batch=N``, built from the latest earlier snapshot), and
+    the ranking is taken over that snapshot.  Each batch reads one snapshot,
+    not the history of updates, and a replayed batch rebuilds the same one.
     """
     running = _counted(tweets).groupBy("screen_name", "tweet_id").agg(
         F.max("retweet_count").alias("max_retweets")
     )
-    maxima_log = f"{output.rstrip('/')}/maxima"
+    root = output.rstrip("/")
+    snapshots = f"{root}/maxima"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch(batch, maxima_log, batch_id)
-        log = spark.read.parquet(maxima_log).where(F.col(BATCH) <= batch_id)
-        maxima = resolve_latest(log, ["screen_name", "tweet_id"], ["max_retweets"])
-        per_tweet = maxima.select("screen_name", "tweet_id", F.col("max_retweets").alias("retweets"))
+        earlier = [
+            int(name.split("=", 1)[1])
+            for name in fs.list_children(spark, snapshots)
+            if name.startswith(f"{BATCH}=")
+            and int(name.split("=", 1)[1]) < batch_id
+            and fs.is_committed(spark, f"{snapshots}/{name}")
+        ]
+        maxima = batch.select("screen_name", "tweet_id", "max_retweets")
+        if earlier:
+            previous = spark.read.parquet(f"{snapshots}/{BATCH}={max(earlier)}")
+            maxima = previous.unionByName(maxima).groupBy("screen_name", "tweet_id").agg(
+                F.max("max_retweets").alias("max_retweets")
+            )
+        write_batch(maxima, snapshots, batch_id)
+        current = spark.read.parquet(f"{snapshots}/{BATCH}={batch_id}")
+        per_tweet = current.select("screen_name", "tweet_id", F.col("max_retweets").alias("retweets"))
         top = R.ranked_top_k(R.total_retweets_per_user(per_tweet), R.by_total(), k).select(
             F.col("rank").cast("int"), "screen_name", "total_retweets"
-        )
-        write_ranking(top, f"{output.rstrip('/')}/rankings/{BATCH}={batch_id}")
-        write_batch(top, f"{output.rstrip('/')}/published", batch_id)
+        ).persist()
+        try:
+            write_ranking(top, f"{root}/rankings/{BATCH}={batch_id}")
+            write_batch(top, f"{root}/published", batch_id)
+        finally:
+            top.unpersist()
 
     return _start(running, handle, checkpoint, "update", available_now)
 
