@@ -35,9 +35,10 @@ def _single_object(value: F.Column) -> F.Column:
     brackets, and never has a closing bracket followed by anything other
     than ``,``, ``}`` or ``]``.
     """
-    skeleton = F.regexp_replace(
-        F.regexp_replace(value, r'"(?:[^"\\]|\\.)*"', '""'), r"\s+", ""
-    )
+    # Escape pairs go first, so string literals can be blanked with a plain
+    # character class; both patterns run without backtracking on long texts.
+    unescaped = F.regexp_replace(value, r"\\.", "")
+    skeleton = F.regexp_replace(F.regexp_replace(unescaped, r'"[^"]*"', '""'), r"\s+", "")
 
     def count(ch: str) -> F.Column:
         return F.length(skeleton) - F.length(F.regexp_replace(skeleton, "\\" + ch, ""))

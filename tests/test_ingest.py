@@ -129,3 +129,12 @@ def test_acceptance_matches_a_strict_reader_on_landed_lines(spark):
         assert rows
         for r in rows:
             assert strict_accept(r["value"]) == (r["reason"] is None), r["value"][:200]
+
+
+def test_very_long_lines_parse(spark):
+    # Made-up status whose text is long and full of escapes and quotes.
+    text = ('word \\"quoted\\" \\u00fc \\\\ ' * 12000)
+    line = '{"id": 1, "user": {"screen_name": "a"}, "text": "' + text + '"}'
+    df = spark.createDataFrame([("x", 1, line), ("x", 2, line + " extra")], schemas.LINE)
+    reasons = [r["reason"] for r in SJ.parse_status_lines(df).orderBy("line_no").collect()]
+    assert reasons == [None, "malformed"]
