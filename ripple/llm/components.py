@@ -25,7 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         state = now.agg(F.count("*"), F.sum(F.col("b").cast("decimal(38,0)")),
                         F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == seen:
-            return now.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            stars = now.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            return stars.unionByName(stars.select(F.col("component").alias("node"), "component").distinct())
         seen = state
 
 

@@ -8,7 +8,7 @@ are resolved where they lie; only the digests left over are shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 
 import pandas as pd
 import pyarrow as pa
@@ -20,29 +20,29 @@ from ripple.llm.tables import saved
 COUNTERS = 1000
 
 
-def misra_gries(batches: Iterator[pa.RecordBatch], counters: int) -> pd.Series:
-    """Lower bounds of the counts of frequent values in the first column.
+def misra_gries(parts: Iterable[pd.Series], counters: int) -> pd.Series:
+    """Lower bounds of the counts of frequent values, from the counts in parts of the data.
 
-    Any value that makes up more than 1 / (``counters`` + 1) of the rows is kept, and no
+    Any value that makes up more than 1 / (``counters`` + 1) of the data is kept, and no
     count is too low by more than that share.
     """
     summary = pd.Series(dtype="int64")
-    for batch in batches:
-        summary = summary.add(batch.column(0).to_pandas().value_counts(), fill_value=0)
+    for part in parts:
+        summary = summary.add(part, fill_value=0)
         if len(summary) > counters:
             summary = summary.sort_values(ascending=False)
             summary = summary.iloc[:counters] - summary.iloc[counters]
             summary = summary[summary > 0]
-    return summary
+    return summary.astype("int64")
 
 
 def frequent_digests(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """Candidates for frequent values of ``digest``: at most ``counters`` + 1 rows."""
 
     def summarise(batches):
-        found = misra_gries(batches, counters)
+        found = misra_gries((b.column(0).to_pandas().value_counts() for b in batches), counters)
         yield pa.RecordBatch.from_pydict(
-            {"digest": pa.array(found.index, pa.string()), "n": pa.array(found.astype("int64"))})
+            {"digest": pa.array(found.index, pa.string()), "n": pa.array(found)})
 
     rows = digests.count()
     return (

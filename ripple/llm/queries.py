@@ -9,7 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripple.llm import decontamination, exact_dedup, line_dedup, substring_dedup, url_filter
+from ripple.llm import (
+    decontamination,
+    exact_dedup,
+    line_dedup,
+    ngram_join,
+    substring_dedup,
+    url_filter,
+    word_bpe,
+)
 from ripple.llm.tables import read_table
 
 URL_RULES = [
@@ -53,3 +61,19 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages that repeat an earlier document, removed word by word."""
     kept = substring_dedup.drop_repeated_passages(read_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return ngram_join.link_similar_documents(
+        read_table(spark, tables_dir, "documents"), length=3, percent=90)
+
+
+def encoded_texts(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Every document's token ids, and the text that they decode to."""
+    vocabulary = word_bpe.vocabulary_file(tokenizer_file)
+    encoded = word_bpe.encode(read_table(spark, tables_dir, "documents"), vocabulary)
+    return word_bpe.decode(encoded, vocabulary).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"))
