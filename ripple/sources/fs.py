@@ -35,6 +35,16 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(p)]
 
 
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small new file."""
+    fs, p = _fs_and_path(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(data)
+    finally:
+        out.close()
+
+
 def delete(spark: SparkSession, path: str) -> None:
     """Remove a folder this process wrote earlier in the same run."""
     fs, p = _fs_and_path(spark, path)
