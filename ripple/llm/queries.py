@@ -6,19 +6,22 @@ and lists to digests, so that results of any size can be compared.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripple.llm import (
     decontamination,
     exact_dedup,
+    language_id,
     line_dedup,
     ngram_join,
+    quality,
     substring_dedup,
+    toxicity,
     url_filter,
     word_bpe,
 )
-from ripple.llm.tables import read_table
+from ripple.llm.tables import in_fold, read_table
 
 URL_RULES = [
     ("org", "/", "allow"),
@@ -77,3 +80,36 @@ def encoded_texts(spark: SparkSession, tables_dir: str, tokenizer_file: str | No
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from four fifths of the labels."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = in_fold(F.col("doc_id"), 5, 0)
+    labels = read_table(spark, tables_dir, "labels").where(~held_out).select(
+        "doc_id", F.col("toxic").alias("label"))
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    return _predictions(scored, held_out)
+
+
+def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, learned from two thirds of the labels."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = in_fold(F.col("doc_id"), 3, 1)
+    labels = read_table(spark, tables_dir, "labels").where(~held_out).select(
+        "doc_id", F.col("quality").alias("label"))
+    return _predictions(quality.score_quality(docs, quality.fit_quality(docs, labels)), held_out)
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language, learned from two thirds of the documents."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = in_fold(F.col("doc_id"), 3, 1)
+    labels = docs.where(~held_out).select("doc_id", F.col("lang").alias("label"))
+    predicted = language_id.predict_language(docs, language_id.fit_language(docs, labels))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

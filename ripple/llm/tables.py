@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,3 +28,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 def in_fold(key: Column, folds: int, fold: int) -> Column:
     """True where the CRC-32 of the key's text leaves the remainder ``fold``."""
     return F.crc32(key.cast("string").cast("binary")) % folds == fold
+
+
+def training_texts(docs: DataFrame, labels: DataFrame, limit: int) -> pd.DataFrame:
+    """About ``limit`` texts with their labels, for fitting a small model on the driver.
+
+    ``labels`` has ``doc_id`` and ``label``; rows with a null are ignored.  The choice
+    depends on the ids alone, so it is the same in each run.
+    """
+    labels = labels.select("doc_id", "label").dropna()
+    share = min(1.0, limit / max(labels.count(), 1))
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    # The share holds the chosen ids to about `limit` rows.
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen.dropDuplicates(["doc_id"])), "doc_id")
+    return rows.toPandas().fillna({"text": ""}).sort_values("doc_id", ignore_index=True)

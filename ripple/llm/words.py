@@ -130,10 +130,10 @@ def read_words(texts: pa.Array, alphabet: Alphabet) -> Words:
     finishes[last_byte] = inside[last_byte]
     start, end = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
     buffer = folded[raw] if alphabet.lower else raw
-    return Words(buffer, start, end, _hashes(buffer, start, end), np.searchsorted(start, borders))
+    return Words(buffer, start, end, word_hashes(buffer, start, end), np.searchsorted(start, borders))
 
 
-def _hashes(buffer: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def word_hashes(buffer: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hash every word eight bytes at a time."""
     padded = np.concatenate([buffer, np.zeros(8, dtype=np.uint8)])
     eight = np.ndarray((len(buffer) + 1,), dtype="<u8", buffer=padded, strides=(1,))
