@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ripple.llm.components import connected_components
-from ripple.llm.packed import BLOCK, bucket_count, by_bucket, pack
+from ripple.llm.packed import BLOCK, bucket_count, by_bucket, pack, take_ranges
 from ripple.llm.tables import saved
 from ripple.llm.words import WHITE_SPACE, Alphabet, mix, read_words, slices
 
@@ -37,6 +37,8 @@ TASK_SHINGLES = 4_000_000
 ENVOYS = 16
 # Weight of a heap step against a binary probe, as DivideSkip's authors tuned it.
 MU = 0.01
+# Cost of a binary probe against counting one entry of a list in bulk.
+PROBE = 30
 
 CELL = np.dtype([("cell", "<u8"), ("set", "<i8"), ("peer", "<i8")])
 
@@ -163,6 +165,7 @@ class ShrinkingIndex:
     def __init__(self, sets: list[np.ndarray], percent: int):
         self.sets, self.percent = sets, percent
         self.alive = np.ones(len(sets), dtype=bool)
+        self.lengths = np.array([len(s) for s in sets])
         self._build()
 
     def _build(self) -> None:
@@ -172,6 +175,7 @@ class ShrinkingIndex:
         owner = np.repeat(rows, [len(self.sets[i]) for i in rows])
         order = np.argsort(shingles, kind="stable")
         self.owner = owner[order]
+        self.owners = self.owner.tolist()
         self.keys, self.first = np.unique(shingles[order], return_index=True)
         self.size = np.diff(self.first, append=len(order))
 
@@ -192,27 +196,34 @@ class ShrinkingIndex:
         if len(at) < least:
             return []
         at = at[np.argsort(self.size[at], kind="stable")]
-        longest = int(self.size[at[-1]])
-        long = min(least - 1, int(least / (MU * math.log2(longest + 1) + 1)))
-        lists = [self.owner[a:a + n].tolist()
-                 for a, n in zip(self.first[at].tolist(), self.size[at].tolist(), strict=True)]
-        short, long_lists = lists[:len(lists) - long], lists[len(lists) - long:]
+        first, size = self.first[at], self.size[at]
+        long = min(least - 1, int(least / (MU * math.log2(int(size[-1]) + 1) + 1)))
+        if PROBE * long * size[:len(at) - long].sum() > size.sum():
+            # Dense lists, as in a group of copies: counting them all is cheaper than probing.
+            counts = np.bincount(take_ranges(self.owner, first, size, slice(None)), minlength=len(self.sets))
+            near = np.flatnonzero((counts >= least) & self.alive)
+            return near[counts[near] >= self._needed(len(query), self.lengths[near])].tolist()
+        first, size = first.tolist(), size.tolist()
+        short = [self.owners[a:a + n] for a, n in zip(first[:len(at) - long], size, strict=False)]
         found = []
         for other, hits in groupby(heapq.merge(*short)):
             count = sum(1 for _ in hits)
             if not self.alive[other] or count < least - long:
                 continue
-            # The overlap that 100 * intersection >= percent * union asks for.
-            needed = -(-percent * (len(query) + len(self.sets[other])) // (100 + percent))
-            for k, owners in enumerate(long_lists):
-                if count >= needed or count + len(long_lists) - k < needed:
+            needed = self._needed(len(query), int(self.lengths[other]))
+            for k in range(len(at) - long, len(at)):
+                if count >= needed or count + len(at) - k < needed:
                     break
-                i = bisect_left(owners, other)
-                count += i < len(owners) and owners[i] == other
+                i = bisect_left(self.owners, other, first[k], first[k] + size[k])
+                count += i < first[k] + size[k] and self.owners[i] == other
             if count >= needed:
                 found.append(other)
         return found
 
+    def _needed(self, size, other):
+        """The overlap that ``100 * intersection >= percent * union`` asks for."""
+        return -(-self.percent * (size + other) // (100 + self.percent))
+
 
 def link_sets(sets: list[np.ndarray], labels: list[int], percent: int) -> dict[int, int]:
     """Join labels whose sets are linked: for each label, one label of its component.
