@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,29 +20,33 @@ from ripple.llm.tables import saved
 COUNTERS = 1000
 
 
-def misra_gries(parts: Iterable[pd.Series], counters: int) -> pd.Series:
-    """Lower bounds of the counts of frequent values, from the counts in parts of the data.
+def misra_gries(parts: Iterable[tuple[np.ndarray, np.ndarray]], counters: int
+                ) -> tuple[np.ndarray, np.ndarray]:
+    """Frequent values and lower bounds of their counts, from the counts in parts of the data.
 
     Any value that makes up more than 1 / (``counters`` + 1) of the data is kept, and no
     count is too low by more than that share.
     """
-    summary = pd.Series(dtype="int64")
-    for part in parts:
-        summary = summary.add(part, fill_value=0)
-        if len(summary) > counters:
-            summary = summary.sort_values(ascending=False)
-            summary = summary.iloc[:counters] - summary.iloc[counters]
-            summary = summary[summary > 0]
-    return summary.astype("int64")
+    values, counts = None, np.zeros(0, dtype=np.int64)
+    for more, n in parts:
+        if values is not None:
+            more, n = np.concatenate([values, more]), np.concatenate([counts, n])
+        values, which = np.unique(more, return_inverse=True)
+        counts = np.bincount(which, weights=n, minlength=len(values)).astype(np.int64)
+        if len(values) > counters:
+            counts = counts - np.partition(counts, -counters - 1)[-counters - 1]
+            values, counts = values[counts > 0], counts[counts > 0]
+    return (np.zeros(0) if values is None else values), counts
 
 
 def frequent_digests(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """Candidates for frequent values of ``digest``: at most ``counters`` + 1 rows."""
 
     def summarise(batches):
-        found = misra_gries((b.column(0).to_pandas().value_counts() for b in batches), counters)
+        columns = (batch.column(0).to_numpy(zero_copy_only=False) for batch in batches)
+        found, n = misra_gries((np.unique(c.astype(str), return_counts=True) for c in columns), counters)
         yield pa.RecordBatch.from_pydict(
-            {"digest": pa.array(found.index, pa.string()), "n": pa.array(found)})
+            {"digest": pa.array(found.tolist(), pa.string()), "n": pa.array(n, pa.int64())})
 
     rows = digests.count()
     return (

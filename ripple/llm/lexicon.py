@@ -13,7 +13,7 @@ import numpy as np
 HEADER = 4
 
 
-def build_lexicon(entries: Iterable[tuple[bytes, tuple[int, ...]]]) -> bytes:
+def build_lexicon(entries: Iterable[tuple[bytes, list[int]]]) -> bytes:
     """Compile words and their outputs, by the incremental method for sorted words.
 
     Each edge stores how many words come before those behind it, so the sum along a path is

@@ -10,10 +10,8 @@ from __future__ import annotations
 import json
 import os
 import re
-from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -29,7 +27,6 @@ from ripple.sources import fs
 
 ALPHABET = Alphabet(WHITE_SPACE, lower=False)
 LEXICON_WORDS = 50_000
-COUNT_SLICE = 8 << 20
 
 
 def vocabulary_file(path: str | None = None) -> str:
@@ -40,60 +37,112 @@ def vocabulary_file(path: str | None = None) -> str:
 
 
 class Merger:
-    """Ids of single words, by merging the pair with the lowest rank until none is left."""
+    """Ids of many words at once, by merging pairs in the order of their ranks."""
 
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
         library = Tokenizer.from_str(tokenizer_json)
         self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.find_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
-        self.vocabulary = spec["model"]["vocab"]
-        self.end = spec["model"]["end_of_word_suffix"]
-        self.ranks = {tuple(pair): rank for rank, pair in enumerate(spec["model"]["merges"])}
-        self.encode = lru_cache(maxsize=1 << 18)(self._encode)
-
-    def _encode(self, word: bytes) -> tuple[int, ...]:
-        ids = []
-        for part in self.find_special.split(word.decode(errors="replace")):
-            if part in self.special:
-                ids.append(self.special[part])
-            elif part:
-                for piece, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(part)):
-                    ids += self._merge(piece)
-        return tuple(ids)
-
-    def _merge(self, piece: str) -> list[int]:
-        symbols = [*piece[:-1], piece[-1] + self.end]
-        while len(symbols) > 1:
-            ranked = [self.ranks.get(pair, len(self.ranks)) for pair in zip(symbols, symbols[1:])]
-            best = min(ranked)
-            if best == len(self.ranks):
-                break
-            merged, k = [], 0
-            while k < len(symbols):
-                if k < len(ranked) and ranked[k] == best:
-                    merged.append(symbols[k] + symbols[k + 1])
-                    k += 2
-                else:
-                    merged.append(symbols[k])
-                    k += 1
-            symbols = merged
-        return [self.vocabulary[s] for s in symbols]
+        self.find_special = re.compile("(" + "|".join(map(re.escape, self.special or ["\0\0"])) + ")")
+        vocabulary, end = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
+        # Ids of single characters, within a word and at its end.
+        self.inner, self.last = np.zeros(512, dtype=np.int64), np.zeros(512, dtype=np.int64)
+        for code in range(512):
+            self.inner[code] = vocabulary.get(chr(code), 0)
+            self.last[code] = vocabulary.get(chr(code) + end, 0)
+        pairs = np.array([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in spec["model"]["merges"]])
+        keys = pairs[:, 0] << 32 | pairs[:, 1]
+        self.rank = np.argsort(keys, kind="stable")
+        self.keys, self.merged = keys[self.rank], pairs[self.rank, 2]
+
+    def _pieces(self, texts: list[str]) -> list[list[str]]:
+        """Split each text as the vocabulary's rules say; all of them in one call."""
+        joined = self.normalizer.normalize_str(" ".join(texts))
+        borders = [k for k, char in enumerate(joined) if char == " "]
+        if len(borders) != len(texts) - 1:
+            # Some text holds white space of its own once it is normalised.
+            if len(texts) == 1:
+                return [[piece for piece, _ in self.splitter.pre_tokenize_str(joined)]]
+            half = len(texts) // 2
+            return self._pieces(texts[:half]) + self._pieces(texts[half:])
+        found, row = [[] for _ in texts], 0
+        borders.append(len(joined))
+        for piece, (start, _) in self.splitter.pre_tokenize_str(joined):
+            while start > borders[row]:
+                row += 1
+            found[row].append(piece)
+        return found
+
+    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, one word after the other, and the number of ids of each."""
+        parts = [(k, part) for k, word in enumerate(words)
+                 for part in self.find_special.split(word.decode(errors="replace")) if part]
+        plain = [part for _, part in parts if part not in self.special]
+        split = iter(self._pieces(plain) if plain else [])
+        pieces, owner = [], []
+        for k, part in parts:
+            # A special token is one symbol, outside the range of characters that merge.
+            found = [chr(0xF0000 + self.special[part])] if part in self.special else next(split)
+            pieces += found
+            owner += [k] * len(found)
+        codes = np.frombuffer("".join(pieces).encode("utf-32-le"), dtype="<u4").astype(np.int64)
+        sizes = np.array([len(p) for p in pieces], dtype=np.int64)
+        symbols = self.inner[np.minimum(codes, 511)]
+        ends = np.cumsum(sizes) - 1
+        symbols[ends] = self.last[np.minimum(codes[ends], 511)]
+        symbols = np.where(codes >= 0xF0000, codes - 0xF0000, symbols)
+        symbols, piece = self._merge(symbols, np.repeat(np.arange(len(sizes)), sizes))
+        return symbols, np.bincount(np.array(owner, dtype=np.int64)[piece], minlength=len(words))
+
+    def _merge(self, symbols: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """In each piece, merge its best pair until no piece has one left."""
+        done = []
+        while len(symbols):
+            pair = np.append(symbols[:-1] << 32 | symbols[1:], -1)
+            pair[:-1][piece[1:] != piece[:-1]] = -1
+            at = np.minimum(np.searchsorted(self.keys, pair), len(self.keys) - 1)
+            rank = np.where(self.keys[at] == pair, self.rank[at], len(self.keys))
+            head = np.flatnonzero(np.append(True, piece[1:] != piece[:-1]))
+            size = np.diff(head, append=len(piece))
+            best = np.repeat(np.minimum.reduceat(rank, head), size)
+            going = best < len(self.keys)
+            done.append((symbols[~going], piece[~going]))
+            merge = going & (rank == best)
+            # Of overlapping pairs, as in a run of one symbol, every other one merges.
+            run = np.arange(len(merge)) - np.maximum.accumulate(np.where(merge, 0, np.arange(len(merge)) + 1))
+            merge &= run % 2 == 0
+            symbols = np.where(merge, self.merged[at], symbols)
+            going[1:] &= ~merge[:-1]
+            symbols, piece = symbols[going], piece[going]
+        if not done:
+            return symbols, piece
+        symbols, piece = (np.concatenate(part) for part in zip(*done, strict=True))
+        order = np.argsort(piece, kind="stable")
+        return symbols[order], piece[order]
 
 
 def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[bytes]:
     """The most frequent words of all documents, at most ``limit`` of them."""
 
     def count(batches):
+        spelled, found = {}, None
+
         def parts():
-            for batch in slices(batches, limit=COUNT_SLICE):
+            for batch in slices(batches):
                 words = read_words(batch.column("text"), ALPHABET)
-                _, at, n = np.unique(words.hash, return_index=True, return_counts=True)
-                yield pd.Series(n, index=[words.run_text(k, 1) for k in at.tolist()])
-
-        found = misra_gries(parts(), limit)
-        yield pa.RecordBatch.from_pydict({"word": pa.array(found.index, pa.binary()), "n": pa.array(found)})
+                values, at, n = np.unique(words.hash, return_index=True, return_counts=True)
+                # Only words that can enter the summary are spelled out.
+                often = np.argsort(-n, kind="stable")[:limit]
+                for value, k in zip(values[often].tolist(), at[often].tolist(), strict=True):
+                    if value not in spelled:
+                        spelled[value] = words.run_text(k, 1)
+                yield values[often], n[often]
+
+        found, n = misra_gries(parts(), limit)
+        yield pa.RecordBatch.from_pydict({
+            "word": pa.array([spelled[value] for value in found.tolist()], pa.binary()),
+            "n": pa.array(n, pa.int64())})
 
     counts = docs.select("text").mapInArrow(count, "word binary, n long")
     top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(limit)
@@ -103,8 +152,10 @@ def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[bytes]:
 def share_lexicon(docs: DataFrame, merger: Merger, limit: int = LEXICON_WORDS) -> str:
     """Compile the frequent words of ``docs`` and hand the file to every executor."""
     spark = docs.sparkSession
-    path = work_path(spark, "lexicon")
-    fs.write_bytes(spark, path, build_lexicon((w, merger.encode(w)) for w in frequent_words(docs, limit)))
+    path, words = work_path(spark, "lexicon"), frequent_words(docs, limit)
+    ids, counts = merger.encode(words)
+    outputs = np.split(ids, np.cumsum(counts)[:-1]) if words else []
+    fs.write_bytes(spark, path, build_lexicon(zip(words, map(np.ndarray.tolist, outputs), strict=True)))
     spark.sparkContext.addFile(path)
     return path.rsplit("/", 1)[-1]
 
@@ -126,12 +177,12 @@ def encode(docs: DataFrame, tokenizer_json: str, lexicon_words: int = LEXICON_WO
             _, at, which = np.unique(words.hash, return_index=True, return_inverse=True)
             number = lexicon.find(words.buffer, words.start[at], words.end[at])
             unseen = np.flatnonzero(number < 0)
-            merged = [merger.encode(words.run_text(k, 1)) for k in at[unseen].tolist()]
+            merged, sizes = merger.encode([words.run_text(k, 1) for k in at[unseen].tolist()])
             first = lexicon.ends[number].astype(np.int64)
             counts = lexicon.ends[np.minimum(number + 1, len(lexicon.ends) - 1)] - first
-            counts[unseen] = [len(ids) for ids in merged]
+            counts[unseen] = sizes
             first[unseen] = len(lexicon.numbers) + np.cumsum(counts[unseen]) - counts[unseen]
-            numbers = np.concatenate([lexicon.numbers, np.array([i for ids in merged for i in ids], dtype="<u4")])
+            numbers = np.concatenate([lexicon.numbers, merged])
             ids = take_ranges(numbers, first, counts, which).astype(np.int32)
             borders = np.concatenate([[0], np.cumsum(counts[which])])[words.first].astype(np.int32)
             yield pa.RecordBatch.from_arrays(
@@ -157,7 +208,7 @@ def decode(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     first = np.cumsum(size) - size
 
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches, "token_ids"):
             lists = batch.column("token_ids")
             counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
             ids = lists.flatten().to_numpy(zero_copy_only=False)

@@ -150,12 +150,15 @@ def word_hashes(buffer: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nd
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each slice holds about ``limit`` bytes of text.
+    """Cut batches so that each slice holds about ``limit`` bytes of one column.
 
-    A longer text is a slice of its own.
+    A longer text is a slice of its own.  The column may also hold lists of 32-bit numbers.
     """
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(False)
+        values = batch.column(column)
+        sizes = (pc.multiply(pc.list_value_length(values), 4) if pa.types.is_list(values.type)
+                 else pc.binary_length(values))
+        sizes = pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False).astype(np.int64)
         parts = np.cumsum(sizes) // limit
         edges = np.flatnonzero(np.diff(parts, prepend=-1, append=parts[-1] + 1 if len(parts) else 0))
         for a, b in zip(edges[:-1], edges[1:], strict=True):
