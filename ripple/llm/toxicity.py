@@ -59,7 +59,7 @@ def disguised_words(texts: pa.Array) -> tuple[list[str], np.ndarray]:
     total = np.cumsum(odd)
     # A mark counts at its first byte, so a word's last byte can't start one.
     found = np.flatnonzero(total[words.end - 1] > total[words.start])
-    typed = [words.run_text(k, 1).decode(errors="replace") for k in found.tolist()]
+    typed = [word.decode(errors="replace") for word in words.spelled(found)]
     rows = text[found].tolist()
     single = (words.end - words.start == 1) & letter[words.start]
     change = np.append(True, (single[1:] != single[:-1]) | (text[1:] != text[:-1]))
@@ -67,8 +67,10 @@ def disguised_words(texts: pa.Array) -> tuple[list[str], np.ndarray]:
     size = np.diff(head, append=len(words))
     spaced = single[head] & (size >= SPACED)
     for k, n in zip(head[spaced].tolist(), size[spaced].tolist(), strict=True):
-        typed.append(words.run_text(k, n).replace(b" ", b"").decode(errors="replace"))
-        rows.append(int(text[k]))
+        letters = words.run_text(k, n).replace(b" ", b"").decode(errors="replace")
+        # The first letter may be a word of its own, such as an article.
+        typed += [letters, letters[1:]]
+        rows += [int(text[k])] * 2
     return typed, np.array(rows, dtype=np.int64)
 
 
@@ -121,8 +123,8 @@ class ToxicityModel:
     @staticmethod
     def _count_words(words: Words) -> Counter:
         _, at, n = np.unique(words.hash, return_index=True, return_counts=True)
-        return Counter({words.run_text(k, 1).decode(errors="replace"): int(c)
-                        for k, c in zip(at.tolist(), n.tolist(), strict=True) if c > 1})
+        return Counter({word.decode(errors="replace"): c
+                        for word, c in zip(words.spelled(at), n.tolist(), strict=True) if c > 1})
 
     def _evidence(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Rows, words and shares of the toxic words found."""

@@ -27,6 +27,8 @@ from ripple.sources import fs
 
 ALPHABET = Alphabet(WHITE_SPACE, lower=False)
 LEXICON_WORDS = 50_000
+# Ids decoded at once; their text takes a multiple of this.
+DECODED_BYTES = 1 << 20
 
 
 def vocabulary_file(path: str | None = None) -> str:
@@ -134,9 +136,7 @@ def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[bytes]:
                 values, at, n = np.unique(words.hash, return_index=True, return_counts=True)
                 # Only words that can enter the summary are spelled out.
                 often = np.argsort(-n, kind="stable")[:limit]
-                for value, k in zip(values[often].tolist(), at[often].tolist(), strict=True):
-                    if value not in spelled:
-                        spelled[value] = words.run_text(k, 1)
+                spelled.update(zip(values[often].tolist(), words.spelled(at[often]), strict=True))
                 yield values[often], n[often]
 
         found, n = misra_gries(parts(), limit)
@@ -177,7 +177,7 @@ def encode(docs: DataFrame, tokenizer_json: str, lexicon_words: int = LEXICON_WO
             _, at, which = np.unique(words.hash, return_index=True, return_inverse=True)
             number = lexicon.find(words.buffer, words.start[at], words.end[at])
             unseen = np.flatnonzero(number < 0)
-            merged, sizes = merger.encode([words.run_text(k, 1) for k in at[unseen].tolist()])
+            merged, sizes = merger.encode(words.spelled(at[unseen]))
             first = lexicon.ends[number].astype(np.int64)
             counts = lexicon.ends[np.minimum(number + 1, len(lexicon.ends) - 1)] - first
             counts[unseen] = sizes
@@ -208,7 +208,7 @@ def decode(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
     first = np.cumsum(size) - size
 
     def run(batches):
-        for batch in slices(batches, "token_ids"):
+        for batch in slices(batches, "token_ids", limit=DECODED_BYTES):
             lists = batch.column("token_ids")
             counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
             ids = lists.flatten().to_numpy(zero_copy_only=False)

@@ -86,6 +86,11 @@ class Words:
         ends = zip(self.start[word:word + length], self.end[word:word + length], strict=True)
         return b" ".join(self.buffer[a:b].tobytes() for a, b in ends)
 
+    def spelled(self, rows: np.ndarray) -> list[bytes]:
+        """The bytes of single words."""
+        data = self.buffer.tobytes()
+        return [data[a:b] for a, b in zip(self.start[rows].tolist(), self.end[rows].tolist(), strict=True)]
+
     def joined(self, keep: np.ndarray) -> pa.Array:
         """Each text's kept words joined by single spaces."""
         kept = np.flatnonzero(keep)
