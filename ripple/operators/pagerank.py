@@ -98,49 +98,27 @@ def cached_links(edges: DataFrame) -> DataFrame:
     its hash table from them; the edges are neither reshuffled, sorted nor
     broadcast.  A lost block is recomputed from the short lineage (scan and
     two aggregations), not from earlier rounds.  The partition count follows
-    the edge count (``LINKS_PER_PARTITION``), up to the session's shuffle
-    partitions, so a small graph is not scanned as hundreds of tiny tasks.
+    the edge count (``LINKS_PER_PARTITION``), whatever the size of the graph.
     """
-    spark = edges.sparkSession
-    count = distinct_edges(edges).count()
-    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    partitions = max(1, min(ceiling, -(-count // LINKS_PER_PARTITION)))
+    edges = cut_lineage(distinct_edges(edges))
+    partitions = max(1, -(-edges.count() // LINKS_PER_PARTITION))
     links = link_table(edges, partitions).persist(StorageLevel.MEMORY_AND_DISK)
     links.count()
     return links
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast size limit in bytes (0 when broadcasting is off)."""
-    text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").strip().lower()
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-    for suffix in sorted(units, key=len, reverse=True):
-        if text.endswith(suffix):
-            return max(0, int(float(text[: -len(suffix)]) * units[suffix]))
-    return max(0, int(text))
-
-
-def score_bytes(scores: DataFrame) -> int:
-    """An upper bound of the bytes a ``(screen_name, score)`` table takes when sent."""
-    row = F.coalesce(F.length("screen_name"), F.lit(0)) * F.lit(4) + F.lit(32)
-    return int(scores.agg(F.sum(row)).first()[0] or 0)
-
-
-def sending_side(scores: DataFrame, small: bool) -> DataFrame:
+def sending_side(scores: DataFrame) -> DataFrame:
     """Scores renamed for the join with the links, with the join strategy fixed.
 
-    ``small`` is decided from a measured size bound: then the scores are
-    broadcast and the links are read in place.  Otherwise the scores are
-    shuffled to the links' partitioning and a hash table is built from them;
-    the links are never broadcast.
+    The scores are shuffled to the links' partitioning and a hash table is built from
+    them; the links are neither moved nor broadcast.
     """
-    sending = scores.select(F.col("screen_name").alias("src"), F.col("score").alias("_s"))
-    return F.broadcast(sending) if small else sending.hint("shuffle_hash")
+    return scores.select(F.col("screen_name").alias("src"), F.col("score").alias("_s")).hint("shuffle_hash")
 
 
-def _received(links: DataFrame, scores: DataFrame, small: bool = False) -> DataFrame:
+def _received(links: DataFrame, scores: DataFrame) -> DataFrame:
     """Sum of shares received per target: ``(dst, received)``."""
-    sending = sending_side(scores, small)
+    sending = sending_side(scores)
     return (
         links.join(sending, "src")
         .groupBy("dst")
@@ -151,22 +129,6 @@ def _received(links: DataFrame, scores: DataFrame, small: bool = False) -> DataF
 # ------------------------------------------------------------ undamped rounds
 
 
-def rank_contributions(edges: DataFrame, scores: DataFrame) -> DataFrame:
-    """Each source's score split evenly over its distinct out-links."""
-    links = link_table(edges)
-    sending = scores.select(F.col("screen_name").alias("src"), "score")
-    return links.join(sending, "src").select(
-        "src", "dst", (F.col("score") / F.col("out_degree")).alias("contribution")
-    )
-
-
-def pagerank_step(edges: DataFrame, scores: DataFrame) -> DataFrame:
-    """One undamped round: new score = sum of incoming shares; no row if none."""
-    return _received(link_table(edges), scores).select(
-        F.col("dst").alias("screen_name"), F.col("received").alias("score")
-    )
-
-
 def pagerank_rounds(edges: DataFrame, rounds: int, scores: DataFrame | None = None,
                     materialize=None) -> DataFrame:
     """Repeat the undamped round ``rounds`` times.
@@ -184,13 +146,8 @@ def pagerank_rounds(edges: DataFrame, rounds: int, scores: DataFrame | None = No
         )
     current = scores.select("screen_name", "score")
     store = RoundStore(edges.sparkSession)
-    # Scores only ever cover the start set and the link targets: bound once.
-    bound = score_bytes(current) + score_bytes(
-        links.select(F.col("dst").alias("screen_name")).distinct()
-    )
-    small = bound <= broadcast_limit(edges.sparkSession)
     for i in range(1, rounds + 1):
-        received = _received(links, current, small)
+        received = _received(links, current)
         new = received.select(F.col("dst").alias("screen_name"), F.col("received").alias("score"))
         if materialize is None:
             current, _ = store.save(new, i)
@@ -252,13 +209,12 @@ def pagerank_converged(
         links.unpersist()
         return PageRankResult(state.select("screen_name", "score"), [], 0)
     dangling_total = float(counts["nd"])
-    small = score_bytes(state) <= broadcast_limit(spark)
     trace: list[tuple] = []
     store = RoundStore(spark)
     for rnd in range(1, max_iter + 1):
         # One aggregation per round: each vertex's incoming shares and its own
         # previous row meet in the same group, so no join back to the state.
-        shares = links.join(sending_side(state, small), "src").select(
+        shares = links.join(sending_side(state), "src").select(
             F.col("dst").alias("screen_name"),
             (F.col("_s") / F.col("out_degree")).alias("_in"),
             F.lit(None).cast("double").alias("_old"),

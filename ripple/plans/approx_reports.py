@@ -20,6 +20,9 @@ from ripple.sources.tables import read_tweets
 # Relative standard deviation of the distinct-count sketches: about 1%, which
 # keeps estimates within a few percent and small counts nearly exact.
 DISTINCT_RSD = 0.01
+# Size of the sketches per author, as a power of two.  They start as short lists, so most
+# authors cost a few bytes and have an exact count.
+SKETCH_BITS = 12
 # Accuracy of the percentile summaries: rank error about 1 / accuracy.
 PERCENTILE_ACCURACY = 10_000
 
@@ -28,7 +31,8 @@ def approx_retweeter_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct retweeters per author."""
     rows = read_tweets(spark, tables_dir).where(is_retweet() & author().isNotNull())
     return rows.groupBy(author().alias("screen_name")).agg(
-        F.approx_count_distinct(retweeter(), DISTINCT_RSD).cast("double").alias("retweeters_estimate")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(retweeter(), SKETCH_BITS)), F.lit(0))
+        .cast("double").alias("retweeters_estimate")
     )
 
 

@@ -17,7 +17,6 @@ from ripple.operators import incremental as INC
 from ripple.operators import ranking as R
 from ripple.operators.retweets import author, counted_rows, rt
 from ripple.session import work_path
-from ripple.sources import fs
 from ripple.sources.tables import read_tweets
 from ripple.sources.writers import write_ranking
 
@@ -150,11 +149,14 @@ def incremental_daily_ranking(spark: SparkSession, tables_dir: str, root: str |
     """Publish the top ``k`` after each collection day from stored per-tweet maxima.
 
     Each day's ranking is written as ``screen_name<TAB>total`` lines under
-    ``rankings/day=<D>`` and as rows of the ``published`` table; a day whose
-    ranking is already published is not recomputed.
+    ``rankings/day=<D>`` and as rows of the ``published`` table.  A day counts even
+    if none of its rows do: its ranking is that of the day before.
     """
     root = root or work_path(spark, "daily_ranking")
-    days = INC.land_batches(daily_tweet_maxima(read_tweets(spark, tables_dir)), root)
+    tweets = read_tweets(spark, tables_dir)
+    INC.land_batches(daily_tweet_maxima(tweets), root)
+    dates = tweets.select(utc_date("collected_at").cast("string").alias(INC.DAY)).dropna().distinct()
+    days = sorted(row[0] for row in dates.collect())
 
     def publish(day: str, state: DataFrame) -> None:
         per_tweet = state.select("screen_name", "tweet_id", F.col("max_retweets").alias("retweets"))
@@ -170,14 +172,7 @@ def incremental_daily_ranking(spark: SparkSession, tables_dir: str, root: str |
         finally:
             top.unpersist()
 
-    def publish_missing() -> None:
-        for day in INC.merged_days(spark, root):
-            if not fs.is_committed(spark, f"{root}/published/{INC.DAY}={day}"):
-                publish(day, spark.read.parquet(INC.state_path(root, day)))
-
-    publish_missing()
-    INC.merge_by_day(spark, root, days, merge_maxima, on_merged=publish)
-    if not days:
+    if INC.merge_by_day(spark, root, days, merge_maxima, on_merged=publish) is None:
         return spark.createDataFrame(
             [], "batch_day date, rank int, screen_name string, total_retweets bigint"
         )
@@ -193,7 +188,7 @@ WITH c AS (
   FROM tweets
   WHERE retweeted_status IS NOT NULL AND retweeted_status.id IS NOT NULL
     AND retweeted_status.retweet_count IS NOT NULL AND retweeted_status.user.screen_name IS NOT NULL
-), days AS (SELECT DISTINCT d FROM c),
+), days AS (SELECT DISTINCT CAST(collected_at AS DATE) AS d FROM tweets),
 upto AS (SELECT days.d AS batch_day, c.screen_name, c.tweet_id, max(c.rc) AS m
          FROM days JOIN c ON c.d <= days.d GROUP BY 1, 2, 3),
 tot AS (SELECT batch_day, screen_name, CAST(sum(m) AS BIGINT) AS total_retweets FROM upto GROUP BY 1, 2),

@@ -78,7 +78,8 @@ def tweet_ingest_job(spark: SparkSession, tables_dir: str, table: str | None = N
     table = table or f"{base}/tweets"
     quarantine = quarantine or f"{base}/quarantine"
     ingest_lines(read_lines(spark, tables_dir, "tweet_lines"), table, quarantine, batch)
-    landed = spark.read.parquet(table).where(F.col(BATCH_COLUMN) == batch)
+    schema = f"{SJ.LANDED_SCHEMA}, {BATCH_COLUMN} string"
+    landed = spark.read.schema(schema).parquet(table).where(F.col(BATCH_COLUMN) == batch)
     return SJ.flat_statuses(landed)
 
 

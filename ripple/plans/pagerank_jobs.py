@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ripple.operators import graph as G
 from ripple.operators import pagerank as PR
 from ripple.operators import ranking as R
+from ripple.operators.common import cut_lineage
 from ripple.operators.retweets import retweet_edges
 from ripple.plans.graph_jobs import EDGES_SQL, edges_of
 from ripple.plans.ranking_jobs import (
@@ -117,9 +118,11 @@ def read_snapshot_path(spark: SparkSession, path: str) -> DataFrame:
     Each name occurs once, so the lines are split and converted without the
     de-duplicating aggregation that hand-kept snapshots need.
     """
-    fields = F.split(F.col("value"), "\t")
+    # A name may hold tabs of its own; the last one ends it.
+    name = F.regexp_extract("value", r"(?s)^(.*)\t([^\t]*)$", 1)
+    score = F.substring_index("value", "\t", -1)
     return spark.read.schema("value string").text(path).select(
-        F.get(fields, 0).alias("screen_name"), F.get(fields, 1).cast("double").alias("score")
+        name.alias("screen_name"), score.cast("double").alias("score")
     )
 
 
@@ -179,7 +182,9 @@ def ranking_vs_pagerank(spark: SparkSession, tables_dir: str, k: int = R.DEFAULT
 
 def scored_network_of(edges: DataFrame, names: DataFrame, small: bool) -> DataFrame:
     """The network among ``names`` with damped PageRank scores computed on it."""
-    sub = G.distinct_edges(G.induced_subgraph(edges, names, small=small))
+    # Both are used several times from here on, so the source table is read once for each.
+    names = cut_lineage(names)
+    sub = cut_lineage(G.distinct_edges(G.induced_subgraph(edges, names, small=small)))
     vertices = names.select("screen_name").distinct()
     result = PR.pagerank_converged(sub, vertices=vertices)
     return PR.scored_network(sub, result.scores)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ripple.functions.timeparse import status_time, utc_date, week_start
 from ripple.operators import ranking as R
-from ripple.operators.common import global_row_number, group_row_number
+from ripple.operators.common import cut_lineage, global_row_number, group_row_number
 from ripple.operators.retweets import (
     author,
     rt,
@@ -47,13 +47,13 @@ def rank_to_files(spark: SparkSession, tweets: DataFrame, intermediate: str, out
 
     Stage one writes every author's total as ``name<TAB>total`` lines to
     ``intermediate``; the totals are grouped by author, so each file is
-    complete for the authors it holds.  Stage two reads those files back,
-    merges them and writes the top ``k`` as one file in rank order.
+    complete for the authors it holds.  Stage two ranks the same totals, which
+    were kept aside: a name with white space would not survive the text form.
+    The top ``k`` are written as one file in rank order.
     """
-    totals = R.author_totals(tweets)
+    totals = cut_lineage(R.author_totals(tweets))
     write_lines(tab_lines(totals, ["screen_name", "total_retweets"]), intermediate)
-    partials = TF.read_rankings(spark.read.text(intermediate))
-    top = R.ranked_top_k(R.merge_rankings(partials), R.by_total(), k).select(
+    top = R.ranked_top_k(totals, R.by_total(), k).select(
         F.col("rank").cast("int"), "screen_name", "total_retweets"
     )
     write_ranking(top, output)
@@ -113,7 +113,7 @@ def final_ranking_job(spark: SparkSession, tables_dir: str, output: str | None =
     )
     write_ranking(top, output)
     dropped = TF.ranking_rejects(lines).count()
-    _log.info("final ranking written to %s; %d unreadable lines dropped", output, dropped)
+    _log.warning("final ranking written to %s; %d unreadable lines dropped", output, dropped)
     return top
 
 

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ripple.session import work_path
 from ripple.streaming import jobs as S
 
-# Files per micro-batch when reading a table as a stream.
-FILES_PER_BATCH = 1
+# Files per micro-batch when reading a table as a stream: enough to keep a cluster busy.
+FILES_PER_BATCH = 1000
 
 
 def _root(spark: SparkSession, root: str | None, name: str) -> str:

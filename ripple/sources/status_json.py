@@ -23,7 +23,21 @@ from ripple.functions.timeparse import status_time
 # Reasons a collector line is quarantined, in the order they are checked.
 REJECT_REASONS = ("blank", "malformed", "no_user", "incomplete_retweet")
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_PARSE_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+    # Strict JSON: neither 'single quotes' nor NaN.
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+# Accepted statuses as they are landed.
+LANDED_SCHEMA = (
+    "file_name string, line_no bigint, id bigint, created_at string, user struct<id: bigint, "
+    "screen_name: string, name: string, followers_count: bigint>, text string, lang string, "
+    "retweet_count bigint, retweeted_status struct<id: bigint, created_at: string, text: string, "
+    "retweet_count: bigint, user: struct<id: bigint, screen_name: string, "
+    "followers_count: bigint>>"
+)
 
 
 def _single_object(value: F.Column) -> F.Column:

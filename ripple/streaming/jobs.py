@@ -34,11 +34,12 @@ BATCH = "batch"
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the table ``name`` of a tables folder as a stream of new files."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    """Read the table ``name`` of a tables folder as a stream of new files.
+
+    The table may be one file or a folder of part files: a pattern that matches it reads both.
+    """
+    return stream_files(spark, f"{tables_dir.rstrip('/')}/{name}.parque[t]", schema,
+                        max_files_per_trigger)
 
 
 def stream_files(spark: SparkSession, folder: str, schema,
@@ -72,7 +73,7 @@ def read_log(spark: SparkSession, path: str, schema) -> DataFrame:
     """All rows written by a query so far (empty when it has written nothing)."""
     if not fs.exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def resolve_latest(log: DataFrame, key: list[str], value_cols: list[str]) -> DataFrame:
@@ -99,13 +100,7 @@ def run_tweet_ingest(lines: DataFrame, table: str, quarantine: str, checkpoint:
     return _start(lines, handle, checkpoint, available_now=available_now)
 
 
-INGEST_SCHEMA = (
-    "file_name string, line_no bigint, id bigint, created_at string, user struct<id: bigint, "
-    "screen_name: string, name: string, followers_count: bigint>, text string, lang string, "
-    "retweet_count bigint, retweeted_status struct<id: bigint, created_at: string, text: string, "
-    "retweet_count: bigint, user: struct<id: bigint, screen_name: string, "
-    "followers_count: bigint>>, batch int"
-)
+INGEST_SCHEMA = f"{SJ.LANDED_SCHEMA}, {BATCH} int"
 
 
 def ingested_table(spark: SparkSession, table: str) -> DataFrame:
@@ -213,9 +208,9 @@ def run_edges(tweets: DataFrame, output: str, checkpoint: str,
               available_now: bool = True) -> StreamingQuery:
     """Accumulate distinct retweet edges with the first time each was collected.
 
-    The state store holds each edge's earliest collection time; an edge is
-    appended when it is first seen (or, for a row that arrives out of order,
-    when its first time moves earlier).
+    An edge is appended to the table at ``output`` once, by the batch that first sees
+    it.  The state store holds each edge's earliest collection time; when a row that
+    arrives out of order moves it, the new time goes to a table of corrections.
     """
     edges = tweets.where(
         F.col("retweeted_status").isNotNull() & retweeter().isNotNull() & author().isNotNull()
@@ -223,13 +218,29 @@ def run_edges(tweets: DataFrame, output: str, checkpoint: str,
     running = edges.groupBy("src", "dst").agg(F.min("collected_at").alias("first_collected"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, output, batch_id)
+        rows = batch.persist()
+        known = edges_table(batch.sparkSession, output, before=batch_id).withColumnRenamed(
+            "first_collected", "known_since")
+        try:
+            write_batch(rows.join(known, ["src", "dst"], "left_anti"), output, batch_id)
+            moved = rows.join(known, ["src", "dst"]).where("first_collected < known_since")
+            write_batch(moved.drop("known_since"), _corrections(output), batch_id)
+        finally:
+            rows.unpersist()
 
     return _start(running, handle, checkpoint, "update", available_now)
 
 
-def edges_table(spark: SparkSession, output: str) -> DataFrame:
-    log = read_log(spark, output, "src string, dst string, first_collected timestamp, batch int")
+def _corrections(output: str) -> str:
+    return output.rstrip("/") + "_earlier"
+
+
+def edges_table(spark: SparkSession, output: str, before: int | None = None) -> DataFrame:
+    """Each edge with its first collection time, optionally as of the start of a batch."""
+    schema = "src string, dst string, first_collected timestamp, batch int"
+    log = read_log(spark, output, schema).unionByName(read_log(spark, _corrections(output), schema))
+    if before is not None:
+        log = log.where(F.col(BATCH) < before)
     return log.groupBy("src", "dst").agg(F.min("first_collected").alias("first_collected"))
 
 
