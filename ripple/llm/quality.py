@@ -75,7 +75,10 @@ class QualityModel:
             self.constant = float(labels[0]) if len(labels) else 0.5
             return
         self.constant = None
-        features, first = describe_passages(pa.array(texts, pa.string()))
+        parts = [describe_passages(part.column("text")) for part in slices(iter(
+            [pa.record_batch({"text": pa.array(texts, pa.string())})]))]
+        features = np.concatenate([part for part, _ in parts])
+        first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(f) for _, f in parts]))])
         labels, optimiser = labels.astype(np.float32), Adam(self.p, RATE)
         # Both labels weigh the same, however rare one of them is.
         weight = np.where(labels == 1, 0.5 / labels.sum(), 0.5 / (1 - labels).sum()).astype(np.float32)

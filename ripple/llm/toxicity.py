@@ -7,6 +7,7 @@ text is scored by words and word beginnings that labelled documents tie to toxic
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -74,13 +75,12 @@ def disguised_words(texts: pa.Array) -> tuple[list[str], np.ndarray]:
     return typed, np.array(rows, dtype=np.int64)
 
 
-def _features(words: Words) -> list[np.ndarray]:
-    """Hashes of each word and of its beginnings."""
-    found = [words.hash]
+def _features(words: Words) -> Iterator[np.ndarray]:
+    """Hashes of each word, then of its beginnings."""
+    yield words.hash
     for n in PREFIXES:
         cut = np.minimum(words.end, words.start + n)
-        found.append(np.where(cut < words.end, word_hashes(words.buffer, words.start, cut) + np.uint64(n), 0))
-    return found
+        yield np.where(cut < words.end, word_hashes(words.buffer, words.start, cut) + np.uint64(n), 0)
 
 
 class ToxicityModel:
@@ -117,7 +117,8 @@ class ToxicityModel:
         self.hashes, self.shares = self.hashes[order], self.shares[order]
         self.leak = 0.0
         if len(labels):
-            unseen = self.score(pa.array(texts, pa.string())) == 0
+            parts = slices(iter([pa.record_batch({"text": pa.array(texts, pa.string())})]))
+            unseen = np.concatenate([self.score(part.column("text")) for part in parts]) == 0
             self.leak = min(0.49, (labels[unseen].sum() + 0.5) / (unseen.sum() + 1))
 
     @staticmethod
