@@ -83,49 +83,84 @@ def _features(words: Words) -> Iterator[np.ndarray]:
         yield np.where(cut < words.end, word_hashes(words.buffer, words.start, cut) + np.uint64(n), 0)
 
 
+def _parts(texts: pd.Series) -> Iterator[pa.Array]:
+    for part in slices(iter([pa.record_batch({"text": pa.array(texts, pa.string())})])):
+        yield part.column("text")
+
+
 class ToxicityModel:
     """Toxic words with the share of their uses that are in toxic documents."""
 
     def __init__(self, texts: pd.Series, labels: np.ndarray):
-        words = read_words(pa.array(texts, pa.string()), PLAIN)
-        self.restorer = Restorer(LetterModel(self._count_words(words)))
-        labels = labels.astype(bool)
-        toxic = labels[words.text_of()]
-        context = np.zeros(len(words), dtype=np.uint64)
-        context[1:] += words.hash[:-1]
-        context[:-1] += words.hash[1:] * np.uint64(3)
-        rate = max(toxic.mean(), 1e-6) if len(toxic) else 0.5
+        toxic = labels.astype(bool)
+        counts: Counter = Counter()
+        bad = self._count_uses(texts[toxic], counts, None)
+        good = self._count_uses(texts[~toxic], counts, bad)
+        self.restorer = Restorer(LetterModel(counts))
+        rate = min(max(toxic.mean(), 1e-6), 1 - 1e-6) if len(toxic) else 0.5
         hashes, shares = [], []
-        # Copies repeat a word with its neighbours, so a word counts once in each context, and
-        # a beginning once for each word that has it.
-        once = [context, *[words.hash + toxic.astype(np.uint64)] * len(PREFIXES)]
-        for feature, part in zip(_features(words), once, strict=True):
-            _, at = np.unique(feature * np.uint64(5) + part, return_index=True)
-            at = at[feature[at] != 0]
-            values, which = np.unique(feature[at], return_inverse=True)
-            uses = np.bincount(which, minlength=len(values))
-            bad = np.bincount(which, weights=toxic[at], minlength=len(values))
-            share = bad / np.maximum(uses, 1)
+        for (values, n), others in zip(bad, good, strict=True):
+            share = n / (n + others)
             with np.errstate(divide="ignore", invalid="ignore"):
-                surprise = bad * np.log(share / rate) + np.where(
-                    bad < uses, (uses - bad) * np.log((1 - share) / (1 - rate)), 0)
+                surprise = n * np.log(share / rate) + np.where(
+                    others > 0, others * np.log((1 - share) / (1 - rate)), 0)
+            surprise = np.nan_to_num(surprise, nan=0.0)
             sure = (share > MIN_SHARE) & (share > rate) & (surprise > np.log(max(len(values), 1) / ERROR_RATE))
             hashes.append(values[sure])
-            shares.append(((bad + 0.5) / (uses + 1))[sure])
+            shares.append(((n + 0.5) / (n + others + 1))[sure])
         self.hashes, self.shares = np.concatenate(hashes), np.concatenate(shares)
         order = np.argsort(self.hashes)
         self.hashes, self.shares = self.hashes[order], self.shares[order]
         self.leak = 0.0
         if len(labels):
-            parts = slices(iter([pa.record_batch({"text": pa.array(texts, pa.string())})]))
-            unseen = np.concatenate([self.score(part.column("text")) for part in parts]) == 0
+            unseen = np.concatenate([self.score(part) for part in _parts(texts)]) == 0
             self.leak = min(0.49, (labels[unseen].sum() + 0.5) / (unseen.sum() + 1))
 
     @staticmethod
-    def _count_words(words: Words) -> Counter:
-        _, at, n = np.unique(words.hash, return_index=True, return_counts=True)
-        return Counter({word.decode(errors="replace"): c
-                        for word, c in zip(words.spelled(at), n.tolist(), strict=True) if c > 1})
+    def _count_uses(texts: pd.Series, counts: Counter, known: list | None) -> list:
+        """In how many ways each word and beginning is used in some texts.
+
+        Copies repeat a word with its neighbours, so a word counts once for each pair of
+        neighbours, and a beginning once for each word that has it.  With ``known``, the uses
+        in toxic texts, only those features are counted, and no further than it takes to see
+        that they aren't toxic.  Also adds repeated words to ``counts``.
+        """
+        found = [([np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]) for _ in range(len(PREFIXES) + 1)]
+        harmless = [np.zeros(len(values), dtype=bool) for values, _ in known or []]
+        for part in _parts(texts):
+            words = read_words(part, PLAIN)
+            _, at, n = np.unique(words.hash, return_index=True, return_counts=True)
+            for word, c in zip(words.spelled(at[n > 1]), n[n > 1].tolist(), strict=True):
+                counts[word.decode(errors="replace")] += c
+            context = np.zeros(len(words), dtype=np.uint64)
+            context[1:] += words.hash[:-1]
+            context[:-1] += words.hash[1:] * np.uint64(3)
+            for kind, feature in enumerate(_features(words)):
+                use = feature * np.uint64(5) + (words.hash if kind else context)
+                use, at = np.unique(use, return_index=True)
+                feature = feature[at]
+                wanted = feature != 0
+                if known:
+                    values, limit = known[kind]
+                    which = np.minimum(np.searchsorted(values, feature), max(len(values) - 1, 0))
+                    wanted &= (values[which] == feature) if len(values) else False
+                    seen = np.bincount(which[wanted], minlength=len(values))[:len(values)]
+                    harmless[kind] |= seen * MIN_SHARE > limit * (1 - MIN_SHARE)
+                    wanted[wanted] = ~harmless[kind][which[wanted]]
+                found[kind][0].append(feature[wanted])
+                found[kind][1].append(use[wanted])
+        result = []
+        for kind, (features, uses) in enumerate(found):
+            _, at = np.unique(np.concatenate(uses), return_index=True)
+            features, n = np.unique(np.concatenate(features)[at], return_counts=True)
+            if known:
+                values = known[kind][0]
+                total = np.zeros(len(values))
+                total[np.searchsorted(values, features)] = n
+                result.append(np.where(harmless[kind], np.inf, total))
+            else:
+                result.append((features, n))
+        return result
 
     def _evidence(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Rows, words and shares of the toxic words found."""
