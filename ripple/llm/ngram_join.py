@@ -30,7 +30,7 @@ from ripple.llm.tables import saved
 from ripple.llm.words import WHITE_SPACE, Alphabet, mix, read_words, slices
 
 ALPHABET = Alphabet(WHITE_SPACE, lower=True)
-FLUSH_CELLS = 2_000_000
+FLUSH_CELLS = 500_000
 # Shingles in one search task; larger blocks are split and their parts linked again.
 TASK_SHINGLES = 4_000_000
 # Members of each part that stand for it when parts of a block are linked.
