@@ -175,7 +175,7 @@ class ShrinkingIndex:
         owner = np.repeat(rows, [len(self.sets[i]) for i in rows])
         order = np.argsort(shingles, kind="stable")
         self.owner = owner[order]
-        self.owners = self.owner.tolist()
+        self.owners = None
         self.keys, self.first = np.unique(shingles[order], return_index=True)
         self.size = np.diff(self.first, append=len(order))
 
@@ -203,6 +203,9 @@ class ShrinkingIndex:
             counts = np.bincount(take_ranges(self.owner, first, size, slice(None)), minlength=len(self.sets))
             near = np.flatnonzero((counts >= least) & self.alive)
             return near[counts[near] >= self._needed(len(query), self.lengths[near])].tolist()
+        if self.owners is None:
+            # Heap and bisection want a plain list; dense blocks never need this copy.
+            self.owners = self.owner.tolist()
         first, size = first.tolist(), size.tolist()
         short = [self.owners[a:a + n] for a, n in zip(first[:len(at) - long], size, strict=False)]
         found = []
