@@ -39,6 +39,8 @@ ENVOYS = 16
 MU = 0.01
 # Cost of a binary probe against counting one entry of a list in bulk.
 PROBE = 30
+# List entries counted in one step.
+COUNTED_AT_ONCE = 500_000
 
 CELL = np.dtype([("cell", "<u8"), ("set", "<i8"), ("peer", "<i8")])
 
@@ -169,15 +171,20 @@ class ShrinkingIndex:
         self._build()
 
     def _build(self) -> None:
+        # The old index goes before the new one is made, so that a task never holds both.
+        self.owner = self.owners = self.keys = self.first = self.size = None
         rows = np.flatnonzero(self.alive)
         self.built = self.left = len(rows)
         shingles = np.concatenate([self.sets[i] for i in rows] or [np.zeros(0, dtype=np.uint64)])
-        owner = np.repeat(rows, [len(self.sets[i]) for i in rows])
         order = np.argsort(shingles, kind="stable")
-        self.owner = owner[order]
-        self.owners = None
-        self.keys, self.first = np.unique(shingles[order], return_index=True)
-        self.size = np.diff(self.first, append=len(order))
+        self.owner = np.repeat(rows.astype(np.int32), self.lengths[rows])[order]
+        shingles = shingles[order]
+        del order
+        change = np.ones(len(shingles), dtype=bool)
+        change[1:] = shingles[1:] != shingles[:-1]
+        self.first = np.flatnonzero(change)
+        self.keys = shingles[self.first]
+        self.size = np.diff(self.first, append=len(shingles))
 
     def remove(self, rows: list[int]) -> None:
         self.left -= int(self.alive[rows].sum())
@@ -200,7 +207,7 @@ class ShrinkingIndex:
         long = min(least - 1, int(least / (MU * math.log2(int(size[-1]) + 1) + 1)))
         if PROBE * long * size[:len(at) - long].sum() > size.sum():
             # Dense lists, as in a group of copies: counting them all is cheaper than probing.
-            counts = np.bincount(take_ranges(self.owner, first, size, slice(None)), minlength=len(self.sets))
+            counts = self._count(first, size)
             near = np.flatnonzero((counts >= least) & self.alive)
             return near[counts[near] >= self._needed(len(query), self.lengths[near])].tolist()
         if self.owners is None:
@@ -223,6 +230,13 @@ class ShrinkingIndex:
                 found.append(other)
         return found
 
+    def _count(self, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """How many of the lists hold each set, counted in steps of bounded memory."""
+        counts = np.zeros(len(self.sets), dtype=np.int64)
+        for lists in np.array_split(np.arange(len(size)), size.sum() // COUNTED_AT_ONCE + 1):
+            counts += np.bincount(take_ranges(self.owner, first, size, lists), minlength=len(self.sets))
+        return counts
+
     def _needed(self, size, other):
         """The overlap that ``100 * intersection >= percent * union`` asks for."""
         return -(-self.percent * (size + other) // (100 + self.percent))
@@ -257,7 +271,7 @@ def _search(members: DataFrame, keys: list[str], percent: int) -> DataFrame:
     def search(table: pa.Table) -> pa.Table:
         ids, labels = table["id"].to_pylist(), table["label"].to_pylist()
         unique = {i: row for row, i in enumerate(ids)}
-        shingles = table["shingles"].combine_chunks()
+        shingles = table["shingles"]
         sets = [np.frombuffer(shingles[row].as_buffer(), dtype=np.uint64) for row in unique.values()]
         root = link_sets(sets, [labels[row] for row in unique.values()], percent)
         return pa.table({"a": pa.array(root.keys(), pa.int64()), "b": pa.array(root.values(), pa.int64())})
