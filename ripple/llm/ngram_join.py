@@ -32,7 +32,7 @@ from ripple.llm.words import WHITE_SPACE, Alphabet, mix, read_words, slices
 ALPHABET = Alphabet(WHITE_SPACE, lower=True)
 FLUSH_CELLS = 500_000
 # Shingles in one search task; larger blocks are split and their parts linked again.
-TASK_SHINGLES = 4_000_000
+TASK_SHINGLES = 1_000_000
 # Members of each part that stand for it when parts of a block are linked.
 ENVOYS = 16
 # Weight of a heap step against a binary probe, as DivideSkip's authors tuned it.
