@@ -32,7 +32,7 @@ from ripple.llm.words import WHITE_SPACE, Alphabet, mix, read_words, slices
 ALPHABET = Alphabet(WHITE_SPACE, lower=True)
 FLUSH_CELLS = 500_000
 # Shingles in one search task; larger blocks are split and their parts linked again.
-TASK_SHINGLES = 4_000_000
+TASK_SHINGLES = 1_000_000
 # Members of each part that stand for it when parts of a block are linked.
 ENVOYS = 16
 # Weight of a heap step against a binary probe, as DivideSkip's authors tuned it.
@@ -41,6 +41,10 @@ MU = 0.01
 PROBE = 30
 # List entries counted in one step.
 COUNTED_AT_ONCE = 500_000
+# Lists that hold more than one in so many sets are counted by matrix products.
+DENSE = 16
+# Overlaps, and cells of a matrix, held at once.
+CELLS_AT_ONCE = 2_000_000
 
 CELL = np.dtype([("cell", "<u8"), ("set", "<i8"), ("peer", "<i8")])
 
@@ -168,12 +172,14 @@ class ShrinkingIndex:
         self.sets, self.percent = sets, percent
         self.alive = np.ones(len(sets), dtype=bool)
         self.lengths = np.array([len(s) for s in sets])
+        self.found: dict[int, np.ndarray] = {}
+        self.batch = 1
         self._build()
 
     def _build(self) -> None:
         # The old index goes before the new one is made, so that a task never holds both.
-        self.owner = self.owners = self.keys = self.first = self.size = None
-        rows = np.flatnonzero(self.alive)
+        self.owner = self.owners = self.keys = self.first = self.size = self.dense = None
+        self.rows = rows = np.flatnonzero(self.alive)
         self.built = self.left = len(rows)
         shingles = np.concatenate([self.sets[i] for i in rows] or [np.zeros(0, dtype=np.uint64)])
         order = np.argsort(shingles, kind="stable")
@@ -192,8 +198,11 @@ class ShrinkingIndex:
         if self.left < self.built // 2:
             self._build()
 
-    def similar(self, row: int) -> list[int]:
-        """Sets still in the index that are similar to the one in ``row``."""
+    def similar(self, row: int, later: list[int]) -> list[int]:
+        """Sets still in the index that are similar to the one in ``row``.
+
+        The last ones of ``later`` are those that will be asked for next.
+        """
         query, percent = self.sets[row], self.percent
         least = -(-percent * len(query) // 100)  # overlap with the smallest set that can be similar
         if not self.left or not len(query):
@@ -207,9 +216,10 @@ class ShrinkingIndex:
         long = min(least - 1, int(least / (MU * math.log2(int(size[-1]) + 1) + 1)))
         if PROBE * long * size[:len(at) - long].sum() > size.sum():
             # Dense lists, as in a group of copies: counting them all is cheaper than probing.
-            counts = self._count(first, size)
-            near = np.flatnonzero((counts >= least) & self.alive)
-            return near[counts[near] >= self._needed(len(query), self.lengths[near])].tolist()
+            if row not in self.found:
+                self._search_ahead(row, later)
+            near = self.found.pop(row)
+            return near[self.alive[near]].tolist()
         if self.owners is None:
             # Heap and bisection want a plain list; dense blocks never need this copy.
             self.owners = self.owner.tolist()
@@ -230,13 +240,62 @@ class ShrinkingIndex:
                 found.append(other)
         return found
 
-    def _count(self, first: np.ndarray, size: np.ndarray) -> np.ndarray:
-        """How many of the lists hold each set, counted in steps of bounded memory."""
-        counts = np.zeros(len(self.sets), dtype=np.int64)
-        for lists in np.array_split(np.arange(len(size)), size.sum() // COUNTED_AT_ONCE + 1):
-            counts += np.bincount(take_ranges(self.owner, first, size, lists), minlength=len(self.sets))
+    def _search_ahead(self, row: int, later: list[int]) -> None:
+        """Find the sets similar to ``row`` and to others that will search later.
+
+        The index only shrinks, so what is found now holds later for sets still in it.  The
+        batches grow, as the first few searches often empty the index of a group of copies.
+        """
+        most = min(self.batch, CELLS_AT_ONCE // self.built)
+        ahead = later[:-most - 1:-1] + np.flatnonzero(self.alive)[:2 * most].tolist()
+        ahead = [i for i in dict.fromkeys(ahead) if i != row and i not in self.found]
+        asked = np.array([row, *ahead[:most]])
+        self.batch *= 2
+        counts = self._count(asked)
+        for i, count in zip(asked.tolist(), counts, strict=True):
+            near = self.rows[count >= self._needed(self.lengths[i], self.lengths[self.rows])]
+            self.found[i] = near[self.alive[near]]
+
+    def _count(self, asked: np.ndarray) -> np.ndarray:
+        """The overlap of each asked set with each of ``rows``."""
+        if self.dense is None:
+            self._lay_out_dense_lists()
+        query = np.repeat(np.arange(len(asked)), self.lengths[asked])
+        shingles = np.concatenate([self.sets[i] for i in asked])
+        at = np.minimum(np.searchsorted(self.keys, shingles), len(self.keys) - 1)
+        known = self.keys[at] == shingles
+        at, query = at[known], query[known]
+        column = self.column[at]
+        counts = np.zeros(len(asked) * self.built, dtype=np.float32)
+        # Short lists are merged by counting their entries.
+        at, into = at[column < 0], query[column < 0] * self.built
+        first, size = self.first[at], self.size[at]
+        for lists in np.split(np.arange(len(at)), np.flatnonzero(np.diff(np.cumsum(size) // COUNTED_AT_ONCE)) + 1):
+            cells, hits = np.unique(
+                self.place[take_ranges(self.owner, first, size, lists)] + np.repeat(into[lists], size[lists]),
+                return_counts=True)
+            counts[cells] += hits
+        counts = counts.reshape(len(asked), self.built)
+        # Long lists are looked up as rows of a table, for all asked sets at once.
+        step = max(1, CELLS_AT_ONCE // self.built)
+        for a in range(0, len(self.dense), step):
+            here = (column >= a) & (column < a + step)
+            lists = self.dense[a:a + step].astype(np.float32)
+            wanted = np.zeros((len(asked), len(lists)), dtype=np.float32)
+            wanted[query[here], column[here] - a] = 1
+            counts += wanted @ lists
         return counts
 
+    def _lay_out_dense_lists(self) -> None:
+        long = np.flatnonzero(self.size * DENSE > self.built)
+        self.column = np.full(len(self.keys), -1, dtype=np.int32)
+        self.column[long] = np.arange(len(long))
+        self.place = np.zeros(len(self.sets), dtype=np.int64)
+        self.place[self.rows] = np.arange(self.built)
+        self.dense = np.zeros((len(long), self.built), dtype=np.uint8)
+        for i, a, n in zip(range(len(long)), self.first[long], self.size[long], strict=True):
+            self.dense[i, self.place[self.owner[a:a + n]]] = 1
+
     def _needed(self, size, other):
         """The overlap that ``100 * intersection >= percent * union`` asks for."""
         return -(-self.percent * (size + other) // (100 + self.percent))
@@ -258,7 +317,7 @@ def link_sets(sets: list[np.ndarray], labels: list[int], percent: int) -> dict[i
         index.remove(members[seed])
         queue = list(members[seed])
         while queue and index.left:
-            for label in {labels[other] for other in index.similar(queue.pop())}:
+            for label in {labels[other] for other in index.similar(queue.pop(), queue)}:
                 root[label] = seed
                 index.remove(members[label])
                 queue += members[label]
@@ -309,12 +368,13 @@ def _links(members: DataFrame, percent: int, task_shingles: int) -> DataFrame:
     if envoys.count() < split.count():
         links = saved(links.unionByName(_links(envoys, percent, task_shingles)), "links")
 
-    # Every set outside the main component meets every part of its block.
+    # Every set outside the main component meets every other part of its block.
     rows = saved(labelled(links), "split-blocks")
     rows = rows.join(largest(rows, ["block"]), "block")
     outside = rows.where("label <> main").withColumn("other", F.col("part"))
-    inside = rows.join(outside.select("block", "other").distinct(), "block")
-    outside = outside.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    inside = rows.join(outside.select("block", "other").distinct(), "block").where("part <> other")
+    outside = outside.withColumn(
+        "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).where("part <> other")
     met = inside.select("block", "part", "other", "id", "label", "shingles").unionByName(
         outside.select("block", "part", "other", "id", "label", "shingles"))
     return links.unionByName(saved(_search(met, ["block", "part", "other"], percent), "links"))
