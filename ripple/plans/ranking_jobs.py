@@ -443,15 +443,20 @@ TOP_INFLUENCERS_PER_LANGUAGE_SQL = _per_group_sql("lang", "lang", 5, "position")
 
 
 def top_originals(spark: SparkSession, tables_dir: str, k: int = R.DEFAULT_K) -> DataFrame:
-    """The ``k`` original tweets with the highest observed counter."""
-    rows = counted_rows(read_tweets(spark, tables_dir))
-    per_tweet = rows.groupBy(author().alias("screen_name"), rt()["id"].alias("tweet_id")).agg(
-        F.max(rt()["retweet_count"]).alias("max_retweets"),
-        F.count("*").alias("sightings"),
-        F.max(rt()["text"]).alias("text"),
-    )
+    """The ``k`` original tweets with the highest observed counter.
+
+    Texts are fetched for these ``k`` only, so that ranking sorts and shuffles none.
+    """
+    rows = counted_rows(read_tweets(spark, tables_dir)).select(
+        author().alias("screen_name"), rt()["id"].alias("tweet_id"),
+        rt()["retweet_count"].alias("retweets"), rt()["text"].alias("text"))
+    key = ["screen_name", "tweet_id"]
+    per_tweet = rows.groupBy(*key).agg(
+        F.max("retweets").alias("max_retweets"), F.count("*").alias("sightings"))
     order = [F.col("max_retweets").desc(), F.col("tweet_id").asc(), F.col("screen_name").asc()]
-    return R.ranked_top_k(per_tweet, order, k).select(
+    top = R.ranked_top_k(per_tweet, order, k)
+    texts = rows.select(*key, "text").join(F.broadcast(top), key)
+    return texts.groupBy(*top.columns).agg(F.max("text").alias("text")).orderBy("rank").select(
         F.col("rank").cast("int"), "tweet_id", "screen_name", "max_retweets", "sightings", "text"
     )
 

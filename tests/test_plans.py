@@ -38,6 +38,15 @@ def test_per_group_top_k_limits_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_top_originals_ranks_without_texts(spark):
+    """Both reads of the table: numbers for the ranking, then texts of the top ones."""
+    plan = executed(RJ.top_originals(spark, tables_dir("sf0.001"))).split("Initial Plan")[0]
+    assert plan.count("FileScan parquet") == 2
+    ranking = plan[plan.index("BroadcastExchange"):]
+    assert "TakeOrderedAndProject" in ranking or "GlobalLimit" in ranking
+    assert "SortAggregate" not in ranking
+
+
 def test_pagerank_plan_does_not_grow_with_rounds(spark):
     edges = GJ.edges_of(spark, tables_dir("sf0.001"))
     short = PR.pagerank_rounds(edges, 1)
