@@ -11,6 +11,12 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterable
+
+import numpy as np
+import pyarrow as pa
+
+from ripple.llm.words import ASCII_NON_ALNUM
 
 # What signs and digits stand for in disguised words.
 LEET = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
@@ -22,21 +28,45 @@ MEANINGLESS = math.log(1e-6)
 # Weight of one unseen letter in place of a rare sequence.
 SMOOTHING = 0.01
 REMEMBERED = 100_000
+# Ideographs and syllables start here.  They count as one letter: no sign stands for any of
+# them, and there are too many to tell their sequences apart.
+IDEOGRAPH = "\u2e80"
+LETTER_BITS = 14
+
+_FOLDED = np.arange(ord(IDEOGRAPH) + 1, dtype=np.int64)
+_FOLDED[65:91] += 32
+_FOLDED[list(ASCII_NON_ALNUM)] = 32
+
+
+def count_triples(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The letter triples in all words of some texts, each as one number, and their counts.
+
+    A word has two spaces before it and one behind it.
+    """
+    joined = " ".join(["", *filter(None, texts.to_pylist()), ""])
+    letters = np.frombuffer(joined.encode("utf-32-le"), dtype=np.uint32)
+    letters = _FOLDED[np.minimum(letters, ord(IDEOGRAPH))]
+    letters = np.repeat(letters, 1 + (letters == 32))
+    inside = (letters[1:-1] != 32) | (letters[2:] != 32)
+    triples = (letters[:-2] << 2 * LETTER_BITS) + (letters[1:-1] << LETTER_BITS) + letters[2:]
+    return np.unique(triples[inside], return_counts=True)
 
 
 class LetterModel:
-    """How likely each letter follows the two before it, from counted words."""
+    """How likely each letter follows the two before it, from counted triples."""
 
-    def __init__(self, words: Counter):
+    def __init__(self, triples: Iterable[tuple[int, int]]):
         self.triples, self.pairs = Counter(), Counter()
-        for word, n in words.items():
-            padded = f"  {word} "
-            for k in range(len(padded) - 2):
-                self.triples[padded[k:k + 3]] += n
-                self.pairs[padded[k:k + 2]] += n
+        for triple, n in triples:
+            spelled = "".join(chr(triple >> k * LETTER_BITS & (1 << LETTER_BITS) - 1) for k in (2, 1, 0))
+            self.triples[spelled] += n
+            self.pairs[spelled[:2]] += n
 
     def cost(self, before: str, letter: str) -> float:
-        return math.log((self.triples[before + letter] + SMOOTHING) / (self.pairs[before] + 40 * SMOOTHING))
+        triple = before + letter
+        if not triple.isascii():
+            triple = "".join(min(char, IDEOGRAPH) for char in triple)
+        return math.log((self.triples[triple] + SMOOTHING) / (self.pairs[triple[:2]] + 40 * SMOOTHING))
 
 
 class Restorer:

@@ -6,7 +6,6 @@ text is scored by words and word beginnings that labelled documents tie to toxic
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ripple.llm.deobfuscation import LEET, LetterModel, Restorer
+from ripple.llm.deobfuscation import LEET, LetterModel, Restorer, count_triples
 from ripple.llm.tables import training_texts
 from ripple.llm.words import ASCII_NON_ALNUM, WHITE_SPACE, Alphabet, Words, read_words, slices, word_hashes
 
@@ -89,14 +88,17 @@ def _parts(texts: pd.Series) -> Iterator[pa.Array]:
 
 
 class ToxicityModel:
-    """Toxic words with the share of their uses that are in toxic documents."""
+    """Toxic words with the share of their uses that are in toxic documents.
 
-    def __init__(self, texts: pd.Series, labels: np.ndarray):
+    Disguised words are restored by ``letters``, or else by the letters of the given texts.
+    """
+
+    def __init__(self, texts: pd.Series, labels: np.ndarray, letters: LetterModel | None = None):
         toxic = labels.astype(bool)
-        counts: Counter = Counter()
-        bad = self._count_uses(texts[toxic], counts, None)
-        good = self._count_uses(texts[~toxic], counts, bad)
-        self.restorer = Restorer(LetterModel(counts))
+        bad = self._count_uses(texts[toxic], None)
+        good = self._count_uses(texts[~toxic], bad)
+        self.restorer = Restorer(letters or LetterModel(
+            (int(triple), int(n)) for part in _parts(texts) for triple, n in zip(*count_triples(part), strict=True)))
         rate = min(max(toxic.mean(), 1e-6), 1 - 1e-6) if len(toxic) else 0.5
         hashes, shares = [], []
         for (values, n), others in zip(bad, good, strict=True):
@@ -117,21 +119,18 @@ class ToxicityModel:
             self.leak = min(0.49, (labels[unseen].sum() + 0.5) / (unseen.sum() + 1))
 
     @staticmethod
-    def _count_uses(texts: pd.Series, counts: Counter, known: list | None) -> list:
+    def _count_uses(texts: pd.Series, known: list | None) -> list:
         """In how many ways each word and beginning is used in some texts.
 
         Copies repeat a word with its neighbours, so a word counts once for each pair of
         neighbours, and a beginning once for each word that has it.  With ``known``, the uses
         in toxic texts, only those features are counted, and no further than it takes to see
-        that they aren't toxic.  Also adds repeated words to ``counts``.
+        that they aren't toxic.
         """
         found = [([np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]) for _ in range(len(PREFIXES) + 1)]
         harmless = [np.zeros(len(values), dtype=bool) for values, _ in known or []]
         for part in _parts(texts):
             words = read_words(part, PLAIN)
-            _, at, n = np.unique(words.hash, return_index=True, return_counts=True)
-            for word, c in zip(words.spelled(at[n > 1]), n[n > 1].tolist(), strict=True):
-                counts[word.decode(errors="replace")] += c
             context = np.zeros(len(words), dtype=np.uint64)
             context[1:] += words.hash[:-1]
             context[:-1] += words.hash[1:] * np.uint64(3)
@@ -194,10 +193,26 @@ class ToxicityModel:
         return 1 - (1 - self.leak) * np.exp(clean)
 
 
+def learn_letters(docs: DataFrame) -> LetterModel:
+    """Count which letters follow each other in the whole texts of all documents."""
+
+    def run(batches):
+        for batch in slices(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in count_triples(batch.column("text"))],
+                                             names=["triple", "n"])
+
+    counted = docs.select("text").mapInArrow(run, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n"))
+    return LetterModel((row.triple, row.n) for row in counted.collect())
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """Learn from about ``limit`` of the labelled documents (``doc_id``, ``label`` 0 or 1)."""
+    """Learn toxic words from about ``limit`` of the labelled documents (``doc_id``, ``label`` 0 or 1).
+
+    The letter sequences that disguised words are restored by come from all of ``docs``.
+    """
+    letters = learn_letters(docs)
     sample = training_texts(docs, labels, limit)
-    return ToxicityModel(sample["text"], sample["label"].to_numpy())
+    return ToxicityModel(sample["text"], sample["label"].to_numpy(), letters)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -43,6 +43,16 @@ def test_toxic_words_are_found_in_disguise():
     assert (scores[:5] >= 0.5).all() and (scores[5:] < 0.5).all()
 
 
+def test_letters_come_from_all_documents(spark):
+    # The words are made up for the test.  Only a document without a label has "zorg", once.
+    docs = spark.createDataFrame([(1, "plain words"), (2, "a zorg"), (3, None), (4, "ÿ 漢字 Zo")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0)], "doc_id long, label int")
+    restorer = toxicity.fit_toxicity(docs, labels).restorer
+    assert restorer.restore("z0rg") == "zorg"
+    assert restorer.model.triples["  z"] == 2 and restorer.model.triples["rg "] == 1
+    assert restorer.model.triples[" a "] == 1 and restorer.model.pairs["  "] == 7
+
+
 def test_quality_finds_the_bad_passage():
     junk = " ".join(["BUY!!"] * 200)
     train = pd.Series(_texts(80, 1) + _texts(80, 2, [junk]))
