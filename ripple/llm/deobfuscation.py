@@ -25,6 +25,8 @@ LEET = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "
 # that a sign which could stand for a letter stands for nothing.
 DISGUISED = math.log(0.1)
 MEANINGLESS = math.log(1e-6)
+# How much less likely than the best reading one may be that starts a word within spaced letters.
+DOUBTFUL = math.log(1e-3)
 # Weight of one unseen letter in place of a rare sequence.
 SMOOTHING = 0.01
 REMEMBERED = 100_000
@@ -82,22 +84,59 @@ class Restorer:
             self.seen[typed] = self._decode(typed)
         return self.seen[typed]
 
+    @staticmethod
+    def _readings(typed: str, at: int) -> dict[str, float]:
+        """What one typed character could stand for, with log-probabilities."""
+        char = typed[at]
+        if char == " ":
+            return {"": 0.0, " ": 0.0}
+        before = typed[:at][-2:].rstrip(" ")[-1:]
+        readings = {char: 0.0} if char.isalpha() else dict.fromkeys(LEET.get(char, ""), DISGUISED)
+        if not char.isalpha() or before == char:
+            readings[""] = MEANINGLESS if char in LEET else DISGUISED
+        return readings
+
     def _decode(self, typed: str) -> str:
-        """The likeliest word behind ``typed``, which is in lower case."""
+        """The likeliest word behind ``typed``, which is in lower case.
+
+        Where ``typed`` has spaces, each may set letters of one word apart or end a word.  Then
+        the result has a word for each place where one could well start.
+        """
         # Only the first letters of a long repetition can matter.
-        typed = re.sub(r"(.)\1{3,}", r"\1\1\1", typed)
-        best = {"  ": (0.0, "")}
-        for at, char in enumerate(typed):
-            again = at > 0 and typed[at - 1] == char and char.isalpha()
-            readings = {char: 0.0} if char.isalpha() else dict.fromkeys(LEET.get(char, ""), DISGUISED)
-            if again or not char.isalpha():
-                readings[""] = MEANINGLESS if char in LEET else DISGUISED
-            following: dict[str, tuple[float, str]] = {}
-            for before, (score, word) in best.items():
+        typed = re.sub(r"(. ?)\1{3,}", r"\1\1\1", typed)
+        steps, ahead = [], [{"  ": 0.0}]
+        for at in range(len(typed)):
+            readings = self._readings(typed, at)
+            step, following = [], {}
+            for before, score in ahead[-1].items():
                 for letter, channel in readings.items():
-                    total = score + channel + (self.model.cost(before, letter) if letter else 0)
-                    state = (before + letter)[-2:]
-                    if state not in following or total > following[state][0]:
-                        following[state] = total, word + letter
-            best = following
-        return max((score + self.model.cost(before, " "), word) for before, (score, word) in best.items())[1]
+                    if letter == " " and before == "  ":
+                        continue
+                    state = "  " if letter == " " else (before + letter)[-2:]
+                    gain = channel + (self.model.cost(before, letter) if letter else 0)
+                    step.append((before, letter, state, gain))
+                    following[state] = max(score + gain, following.get(state, -math.inf))
+            steps.append(step)
+            ahead.append(following)
+        # From the end: the best score of the rest after each state, and the step that leads there.
+        behind = [{state: (self.model.cost(state, " "), " ", "  ") for state in ahead[-1]}]
+        for step in reversed(steps):
+            rest: dict[str, tuple[float, str, str]] = {}
+            for before, letter, state, gain in step:
+                total = gain + behind[-1][state][0]
+                if before not in rest or total > rest[before][0]:
+                    rest[before] = total, letter, state
+            behind.append(rest)
+        behind.reverse()
+        least = behind[0]["  "][0] + DOUBTFUL
+        words = []
+        for start in [0, *(at + 1 for at, char in enumerate(typed) if char == " ")]:
+            if "  " in ahead[start] and ahead[start]["  "] + behind[start]["  "][0] >= least:
+                word, state = "", "  "
+                for rest in behind[start:]:
+                    _, letter, state = rest[state]
+                    if letter == " ":
+                        break
+                    word += letter
+                words.append(word)
+        return " ".join(words)

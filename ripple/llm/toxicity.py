@@ -24,7 +24,7 @@ PREFIXES = (4, 5, 6)
 MIN_SHARE = 0.75
 # Chance that any word at all is tied to toxicity by accident.
 ERROR_RATE = 0.01
-# Fewest single letters in a row that are read as one spaced word.
+# Fewest single characters in a row that are read as spaced words.
 SPACED = 3
 
 PLAIN = Alphabet(ASCII_NON_ALNUM, lower=True)
@@ -39,38 +39,52 @@ def _table(chars: str) -> np.ndarray:
 
 _LETTER = _table("abcdefghijklmnopqrstuvwxyz")
 _LETTER[128:] = True
-_SIGN = _table("".join(LEET) + ".-_*~^'")
+_DIGIT = _table("0123456789")
+_SIGN = _table("".join(LEET))
+_MARK = _table("".join(map(chr, ASCII_NON_ALNUM)))
+# Bytes of the character that starts with a byte; 0 within a character.
+_WIDTH = np.repeat([1, 0, 2, 3, 4], [128, 64, 32, 16, 16])
 
 
 def disguised_words(texts: pa.Array) -> tuple[list[str], np.ndarray]:
     """Words that look disguised, as typed, and the row of each.
 
-    These are words with a sign or digit before a letter, words with a letter three times
-    in a row, and runs of single letters.
+    These are words with a digit or sign that could stand for a letter, with a mark between
+    letters, or with a letter three times in a row, and runs of single characters.  Numbers
+    are no words.
     """
     words = read_words(texts, TYPED)
     if not len(words):
         return [], np.zeros(0, dtype=np.int64)
-    raw, text = words.buffer, words.text_of()
-    odd = np.zeros(len(raw) + 1, dtype=np.int64)
-    letter = _LETTER[raw]
-    odd[1:-1] = _SIGN[raw[:-1]] & letter[1:]
-    odd[1:-2] |= letter[:-2] & (raw[:-2] < 128) & (raw[:-2] == raw[1:-1]) & (raw[1:-1] == raw[2:])
-    total = np.cumsum(odd)
-    # A mark counts at its first byte, so a word's last byte can't start one.
-    found = np.flatnonzero(total[words.end - 1] > total[words.start])
+    size, text = len(words.buffer), words.text_of()
+    padded = np.append(words.buffer, np.zeros(8, dtype=np.uint8))
+    raw, second, third = (padded[k:k + size] for k in range(3))
+
+    def count(found: np.ndarray, length: int = 1) -> np.ndarray:
+        """How many sequences of ``length`` bytes, found at their first, lie within each word."""
+        total = np.concatenate([[0], np.cumsum(found, dtype=np.int32)], dtype=np.int32)
+        return total[np.maximum(words.end - length + 1, words.start)] - total[words.start]
+
+    letters, digits = count(_LETTER[raw] | (raw == ord("@"))), count(_DIGIT[raw])
+    odd = (count(_SIGN[raw]) > 0) | (count(_MARK[second] & _LETTER[third], 3) > 0)
+    odd |= count((raw == 0xE2) & (second == 0x82) & (third == 0xAC), 3) > 0  # the euro sign
+    for width in (1, 2, 3):
+        same = _LETTER[raw] & (_WIDTH[raw] == width)
+        for k in range(2 * width):
+            same &= padded[k:k + size] == padded[k + width:k + width + size]
+        odd |= count(same, 3 * width) > 0
+    found = np.flatnonzero(odd & ((letters > 0) | (digits == 0)))
     typed = [word.decode(errors="replace") for word in words.spelled(found)]
     rows = text[found].tolist()
-    single = (words.end - words.start == 1) & letter[words.start]
+    # Marks around a single letter, as at the end of a sentence, don't end a run.
+    single = (count(_WIDTH[raw] > 0) == 1) | (count((_WIDTH[raw] > 0) & ~_MARK[raw]) == 1)
     change = np.append(True, (single[1:] != single[:-1]) | (text[1:] != text[:-1]))
     head = np.flatnonzero(change)
-    size = np.diff(head, append=len(words))
-    spaced = single[head] & (size >= SPACED)
-    for k, n in zip(head[spaced].tolist(), size[spaced].tolist(), strict=True):
-        letters = words.run_text(k, n).replace(b" ", b"").decode(errors="replace")
-        # The first letter may be a word of its own, such as an article.
-        typed += [letters, letters[1:]]
-        rows += [int(text[k])] * 2
+    length = np.diff(head, append=len(words))
+    spaced = single[head] & (length >= SPACED) & (np.add.reduceat(letters, head) > 0)
+    for k, n in zip(head[spaced].tolist(), length[spaced].tolist(), strict=True):
+        typed.append(words.run_text(k, n).decode(errors="replace"))
+        rows.append(int(text[k]))
     return typed, np.array(rows, dtype=np.int64)
 
 

@@ -43,6 +43,19 @@ def test_toxic_words_are_found_in_disguise():
     assert (scores[:5] >= 0.5).all() and (scores[5:] < 0.5).all()
 
 
+def test_disguises_at_any_place():
+    # The insults and their disguises are made up for the test.
+    insults = ["idiot", "moron", "loser", "ass", "kill", "imbécile", "дурак"]
+    texts = pd.Series([f"{a} {w} {b}" for k, w in enumerate(insults * 30) for a, b in [_texts(2, k)]]
+                      + _texts(600, 99, ["u", "r", "a", "class", "will", "still"]))
+    model = toxicity.ToxicityModel(texts, np.array([1] * 210 + [0] * 600))
+    disguised = ["idi0+", "a55", "kil1", "@$$", "los€r", "m o r 0 n", "1 d 1 o t", "l o 5 e r", "u r a m o r o n",
+                 "you i d i o t!", "i m b é c i l e", "д у р а к", "дурррак", "i,d,i,o,t"]
+    clean = ["455", "4 5 5", "c l a s s", "cla55", "u r a", "- - -", "1 2 3", "!!!"]
+    scores = dict(zip(disguised + clean, model.score(pa.array(disguised + clean)), strict=True))
+    assert [text for text, score in scores.items() if score >= 0.5] == disguised
+
+
 def test_letters_come_from_all_documents(spark):
     # The words are made up for the test.  Only a document without a label has "zorg", once.
     docs = spark.createDataFrame([(1, "plain words"), (2, "a zorg"), (3, None), (4, "ÿ 漢字 Zo")], "doc_id long, text string")
