@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from ripple.session import work_path
 from ripple.sources.tables import table_path
 
+# Documents that each label has in a training sample at least, if there are as many.
+LEAST_OF_LABEL = 50
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
@@ -33,12 +36,16 @@ def in_fold(key: Column, folds: int, fold: int) -> Column:
 def training_texts(docs: DataFrame, labels: DataFrame, limit: int) -> pd.DataFrame:
     """About ``limit`` texts with their labels, for fitting a small model on the driver.
 
-    ``labels`` has ``doc_id`` and ``label``; rows with a null are ignored.  The choice
-    depends on the ids alone, so it is the same in each run.
+    ``labels`` has ``doc_id`` and ``label``; rows with a null are ignored.  A rare label gets
+    a larger share, beyond the limit, so that it can be learned from a table of any size.
+    The choice depends on the ids and labels alone, so it is the same in each run.
     """
     labels = labels.select("doc_id", "label").dropna()
     share = min(1.0, limit / max(labels.count(), 1))
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    # The share holds the chosen ids to about `limit` rows.
+    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
+    part = F.greatest(F.lit(share), LEAST_OF_LABEL / F.col("size"))
+    chosen = labels.join(F.broadcast(sizes), "label").where(
+        F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < part * (1 << 30)).select("doc_id", "label")
+    # The shares hold the chosen ids to about `limit` rows and a few for each rare label.
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen.dropDuplicates(["doc_id"])), "doc_id")
     return rows.toPandas().fillna({"text": ""}).sort_values("doc_id", ignore_index=True)

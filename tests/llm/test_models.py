@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from ripple.llm import language_id, quality, toxicity, word_bpe
+from ripple.llm.tables import training_texts
 
 
 @pytest.mark.parametrize("lexicon_words", [0, 3, 1000])
@@ -84,3 +85,9 @@ def test_language_of_held_out_texts(spark):
     rows = [(k, write(letters)) for k, letters in enumerate(kinds.values())] + [(3, None), (4, "12 !"), (5, "")]
     got = language_id.predict_language(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()
     assert [r.lang_pred for r in sorted(got)] == [*kinds, "und", "und", "und"]
+
+
+def test_rare_languages_stay_in_the_sample(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'text' AS text", "if(id % 10000 = 7, 'rare', 'common') AS label")
+    sample = training_texts(docs, docs, 200)
+    assert (sample["label"] == "rare").sum() == 2 and 100 < len(sample) < 300
