@@ -15,6 +15,7 @@ from ripple.llm import (
     language_id,
     line_dedup,
     ngram_join,
+    phrase_mining,
     quality,
     substring_dedup,
     toxicity,
@@ -113,3 +114,8 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = docs.where(~held_out).select("doc_id", F.col("lang").alias("label"))
     predicted = language_id.predict_language(docs, language_id.fit_language(docs, labels))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return phrase_mining.mine_phrases(read_table(spark, tables_dir, "documents"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripple.session import work_path
+from ripple.sources.fs import delete
 from ripple.sources.tables import table_path
 
 # Documents that each label has in a training sample at least, if there are as many.
@@ -49,3 +50,21 @@ def training_texts(docs: DataFrame, labels: DataFrame, limit: int) -> pd.DataFra
     # The shares hold the chosen ids to about `limit` rows and a few for each rare label.
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen.dropDuplicates(["doc_id"])), "doc_id")
     return rows.toPandas().fillna({"text": ""}).sort_values("doc_id", ignore_index=True)
+
+
+class Versions:
+    """An intermediate table of which only the latest version is kept.
+
+    Iterative jobs write a version per step; the one before goes once the next is written.
+    """
+
+    def __init__(self, name: str):
+        self.name = name
+        self.folder: str | None = None
+
+    def save(self, df: DataFrame) -> DataFrame:
+        before, self.folder = self.folder, work_path(df.sparkSession, self.name)
+        df.write.parquet(self.folder)
+        if before:
+            delete(df.sparkSession, before)
+        return df.sparkSession.read.schema(df.schema).parquet(self.folder)
