@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ripple.llm.tables import saved
+from ripple.llm.tables import Versions
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,10 +17,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     execution can split.  Returns ``node`` and ``component`` for every node that has an
     edge to another node.
     """
-    now = saved(_downward(edges), "edges")
+    versions = Versions("edges")
+    now = versions.save(_downward(edges))
     seen = None
     while True:
-        now = saved(_small_star(_large_star(now)), "edges")
+        now = versions.save(_small_star(_large_star(now)))
         # Each step replaces an edge by edges to smaller nodes, so equal sums mean rest.
         state = now.agg(F.count("*"), F.sum(F.col("b").cast("decimal(38,0)")),
                         F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

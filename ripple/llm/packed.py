@@ -6,7 +6,6 @@ value per bucket and task, they cost their own bytes and no row overhead.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -59,18 +58,24 @@ def by_bucket(df: DataFrame, work: Callable, record: np.dtype, extra: np.dtype |
               schema: str) -> DataFrame:
     """Bring each bucket of packed blocks together and apply ``work(records, extra)``.
 
-    ``work`` yields record batches of ``schema``.
+    ``work`` yields record batches of ``schema``.  A task holds one bucket at a time.
     """
 
+    def unpack(records, more):
+        return work(np.frombuffer(b"".join(records), dtype=record),
+                    None if extra is None else np.frombuffer(b"".join(more), dtype=extra))
+
     def run(batches):
-        found = defaultdict(lambda: ([], []))
+        now, records, more = None, [], []
         for batch in batches:
-            for bucket, records, more in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                found[bucket][0].append(records)
-                found[bucket][1].append(more)
-        while found:
-            records, more = found.popitem()[1]
-            yield from work(np.frombuffer(b"".join(records), dtype=record),
-                            None if extra is None else np.frombuffer(b"".join(more), dtype=extra))
-
-    return df.repartition("bucket").mapInArrow(run, schema)
+            for bucket, block, beside in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if records and bucket != now:
+                    yield from unpack(records, more)
+                    records, more = [], []
+                now = bucket
+                records.append(block)
+                more.append(beside)
+        if records:
+            yield from unpack(records, more)
+
+    return df.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, schema)

@@ -14,6 +14,7 @@ from ripple.llm import (
     exact_dedup,
     language_id,
     line_dedup,
+    near_duplicates,
     ngram_join,
     phrase_mining,
     quality,
@@ -119,3 +120,8 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 strongest phrases of each language."""
     return phrase_mining.mine_phrases(read_table(spark, tables_dir, "documents"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles."""
+    return near_duplicates.find_near_duplicates(read_table(spark, tables_dir, "documents"), length=4)
