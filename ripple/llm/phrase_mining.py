@@ -10,6 +10,7 @@ same scans, and every count is complete.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import reduce
 from hashlib import blake2b
 from itertools import count
@@ -31,7 +32,8 @@ LONGEST = 4
 # that share a slot only make others be counted earlier than they need to be.
 SLOTS = 1 << 22
 NEVER = 255
-FOUND = "lang string, phrase string, words int, slot int, since int, n long"
+COUNTED = "high long, low long, stage int, n long"
+SPELLED = "high long, low long, lang string, phrase string"
 
 
 def piece_numbers(words: Words) -> np.ndarray:
@@ -56,10 +58,14 @@ def phrase_texts(words: Words, first: np.ndarray, length: int) -> pa.Array:
         len(first), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(out[inner].tobytes()))
 
 
-def count_phrases(batch: pa.RecordBatch, reached: np.ndarray, step: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """Count the phrases of a slice that are due in this step.
+def due_phrases(batch: pa.RecordBatch, reached: np.ndarray, step: int, shards: int,
+                wanted: np.ndarray | None = None) -> Iterator[tuple]:
+    """The distinct phrases of a slice that are due in a step, for each length.
 
-    ``reached`` has for each slot the step in which a phrase of it became frequent.
+    ``reached`` has for each slot the step in which a phrase of it became frequent, and
+    ``wanted`` may mark the only slots that matter.  Yields
+    the words, each text's language, the length, and for each phrase its first word, its
+    128-bit name in two halves, how often it occurs and the step in which its count began.
     """
     words = read_words(batch.column("text"), ALPHABET)
     if not len(words):
@@ -68,11 +74,12 @@ def count_phrases(batch: pa.RecordBatch, reached: np.ndarray, step: int, shards:
     salts = np.array([int.from_bytes(blake2b(name.encode(), digest_size=8).digest(), "little")
                       for name in langs.dictionary.to_pylist()], dtype=np.uint64)
     lang = langs.indices.to_numpy()[words.text_of()]
+    other = replace(words, hash=mix(words.hash + np.uint64(1)))
     piece, text_end, at = piece_numbers(words), words.text_end(), np.arange(len(words))
     shorter = None
     for length in range(1, LONGEST + 1):
         names = mix(words.runs(length) + salts[lang])
-        slots = (names % np.uint64(SLOTS)).astype(np.int32)
+        slots = slot_of(names)
         if length == 1:
             due = at if step < shards else at[:0]
             since = np.zeros(len(words), dtype=np.int32)
@@ -82,20 +89,35 @@ def count_phrases(batch: pa.RecordBatch, reached: np.ndarray, step: int, shards:
             fits = at + length <= text_end
             fits[fits] = piece[at[fits] + length - 1] == piece[at[fits]]
             due = np.flatnonzero(fits & (since <= step) & (since + shards > step))
+        due = due if wanted is None else due[wanted[slots[due]]]
         if len(due):
-            _, chosen, times = np.unique(names[due], return_index=True, return_counts=True)
+            found, chosen, times = np.unique(names[due], return_index=True, return_counts=True)
             first = due[chosen]
-            yield pa.RecordBatch.from_arrays([
-                pc.take(langs.dictionary, pa.array(lang[first])).cast(pa.string()),
-                phrase_texts(words, first, length).cast(pa.string()),
-                pa.array(np.full(len(first), length, dtype=np.int32)),
-                pa.array(slots[first]), pa.array(since[first]), pa.array(times.astype(np.int64)),
-            ], names=["lang", "phrase", "words", "slot", "since", "n"])
+            yield words, lang, langs.dictionary, length, first, found, other.runs(length)[first], times, since[first]
         shorter = reached[slots]
 
 
-def _merged(found: DataFrame) -> DataFrame:
-    return found.groupBy("lang", "phrase", "words", "slot", "since").agg(F.sum("n").alias("n"))
+def slot_of(names: np.ndarray) -> np.ndarray:
+    return (names & np.uint64(SLOTS - 1)).astype(np.int32)
+
+
+def count_phrases(batch: pa.RecordBatch, reached: np.ndarray, step: int, shards: int) -> Iterator[pa.RecordBatch]:
+    for _, _, _, length, _, high, low, times, since in due_phrases(batch, reached, step, shards):
+        yield pa.RecordBatch.from_arrays([
+            pa.array(high.view(np.int64)), pa.array(low.view(np.int64)),
+            pa.array(since * np.int32(LONGEST + 1) + np.int32(length)), pa.array(times.astype(np.int64)),
+        ], names=["high", "low", "stage", "n"])
+
+
+def spell_phrases(batch: pa.RecordBatch, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The texts of phrases whose slot is marked as ``frequent``."""
+    at_once = np.zeros(SLOTS, dtype=np.uint8)
+    for words, lang, langs, length, first, high, low, _, _ in due_phrases(batch, at_once, 1, 2, frequent):
+        yield pa.RecordBatch.from_arrays([
+            pa.array(high.view(np.int64)), pa.array(low.view(np.int64)),
+            pc.take(langs, pa.array(lang[first])).cast(pa.string()),
+            phrase_texts(words, first, length).cast(pa.string()),
+        ], names=["high", "low", "lang", "phrase"])
 
 
 def frequent_phrases(docs: DataFrame, least: int = 30, shards: int = 3) -> tuple[DataFrame, DataFrame]:
@@ -108,8 +130,10 @@ def frequent_phrases(docs: DataFrame, least: int = 30, shards: int = 3) -> tuple
     texts = docs.select(shard.alias("shard"), F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                         F.coalesce("text", F.lit("")).alias("text"))
     reached = np.full(SLOTS, NEVER, dtype=np.uint8)
-    counting, complete, totals, last = Versions("phrase-counts"), [], None, 0
-    running = None
+    frequent = np.zeros(SLOTS, dtype=bool)
+    # Phrases are counted by name alone; only the frequent ones are spelled out at the end.
+    length, since = F.col("stage") % (LONGEST + 1), F.floor(F.col("stage") / (LONGEST + 1))
+    versions, complete, last, running = Versions("phrase-counts"), [], 0, None
     for step in count():
         now = reached.copy()
 
@@ -117,21 +141,33 @@ def frequent_phrases(docs: DataFrame, least: int = 30, shards: int = 3) -> tuple
             for batch in slices(batches):
                 yield from count_phrases(batch, now, step, shards)
 
-        found = texts.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(scan, FOUND)
-        running = counting.save(_merged(found if running is None else found.unionByName(running)))
+        found = texts.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(scan, COUNTED)
+        running = versions.save((found if running is None else found.unionByName(running)).groupBy("high", "low").agg(
+            F.min("stage").alias("stage"), F.sum("n").alias("n")))
         often = running.where(F.col("n") >= least)
-        # At most one number per slot, however large the corpus is.
-        slots = often.where(F.col("words") < LONGEST).select("slot").distinct().toArrow()["slot"].to_numpy()
-        new = slots[reached[slots] == NEVER]
+        # At most one row per slot and kind, however large the corpus is.
+        slots = often.select(F.col("high").bitwiseAND(SLOTS - 1).cast("int").alias("slot"),
+                             (length < LONGEST).alias("grows")).distinct().toArrow()
+        marked, grows = slots["slot"].to_numpy(), slots["grows"].to_numpy()
+        frequent[marked] = True
+        new = marked[grows & (reached[marked] == NEVER)]
         reached[new] = step
         last = step if len(new) else last
-        done = F.col("since") + shards - 1 <= step
-        complete.append(saved(often.where(done).select("lang", "phrase", "words", "n"), "phrases"))
-        if step == shards - 1:
-            totals = saved(running.where("words = 1").groupBy("lang").agg(F.sum("n").alias("total")), "word-totals")
-        if step >= max(last, 0) + shards:
-            return reduce(DataFrame.unionByName, complete), totals
-        running = running.where(~done)
+        complete.append(saved(often.where(since + shards - 1 <= step).select(
+            "high", "low", length.alias("words"), "n"), "phrases"))
+        if step >= last + shards:
+            break
+        running = running.where(since + shards - 1 > step)
+
+    def spell(batches):
+        for batch in slices(batches):
+            yield from spell_phrases(batch, frequent)
+
+    spelled = texts.select("lang", "text").mapInArrow(spell, SPELLED)
+    phrases = saved(spelled.join(reduce(DataFrame.unionByName, complete), ["high", "low"]).select(
+        "lang", "phrase", "words", "n").distinct(), "phrases")
+    pieces = F.regexp_count("text", F.lit(r"[^\x20\x09.,;:!?\x0A-\x0D]+"))
+    return phrases, texts.groupBy("lang").agg(F.sum(pieces).alias("total"))
 
 
 def _words(first: int | str, length: str) -> str:
