@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ripple import schemas
@@ -44,25 +43,17 @@ def ingest_lines(lines: DataFrame, table: str, quarantine: str, batch: str) -> d
     reason.  Both are partitioned by ``ingest_batch``; rerunning a batch
     replaces it.  Returns the accepted and rejected counts.
     """
-    parsed = SJ.parse_status_lines(lines).withColumn(BATCH_COLUMN, F.lit(batch)).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    try:
-        accepted = parsed.where(F.col("reason").isNull()).select(
-            "file_name", "line_no", "status.*", BATCH_COLUMN
-        )
-        rejected = parsed.where(F.col("reason").isNotNull()).select(
-            "file_name", "line_no", "value", "reason", BATCH_COLUMN
-        )
-        _overwrite_partitions(accepted, table, BATCH_COLUMN)
-        _overwrite_partitions(rejected, quarantine, BATCH_COLUMN)
-        counts = parsed.agg(
-            F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
-            F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"),
-        ).first()
-    finally:
-        parsed.unpersist()
-    result = {"accepted": int(counts["accepted"]), "rejected": int(counts["rejected"])}
+    parsed = SJ.parse_status_lines(lines).withColumn(BATCH_COLUMN, F.lit(batch))
+    # Each output parses the lines again, the second one only as far as the reason needs.
+    # That is cheaper than keeping all raw texts, and the writes count their own rows.
+    accepted, rejected = Observation(), Observation()
+    _overwrite_partitions(
+        parsed.where(F.col("reason").isNull()).select("file_name", "line_no", "status.*", BATCH_COLUMN)
+        .observe(accepted, F.count("*").alias("lines")), table, BATCH_COLUMN)
+    _overwrite_partitions(
+        parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "value", "reason", BATCH_COLUMN)
+        .observe(rejected, F.count("*").alias("lines")), quarantine, BATCH_COLUMN)
+    result = {"accepted": accepted.get["lines"], "rejected": rejected.get["lines"]}
     _log.info("ingested batch %s: %s", batch, result)
     return result
 

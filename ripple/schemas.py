@@ -72,6 +72,10 @@ _RAW_USER = T.StructType(
         T.StructField("followers_count", T.StringType()),
     ]
 )
+# The posting user's name must be a JSON string, so its JSON type is kept.
+_RAW_POSTER = T.StructType(
+    [T.StructField(f.name, T.VariantType() if f.name == "screen_name" else f.dataType) for f in _RAW_USER]
+)
 _RAW_ORIGINAL = T.StructType(
     [
         T.StructField("id", T.StringType()),
@@ -85,12 +89,11 @@ RAW_STATUS_JSON = T.StructType(
     [
         T.StructField("id", T.StringType()),
         T.StructField("created_at", T.StringType()),
-        T.StructField("user", _RAW_USER),
+        T.StructField("user", _RAW_POSTER),
         T.StructField("text", T.StringType()),
         T.StructField("lang", T.StringType()),
         T.StructField("retweet_count", T.StringType()),
         T.StructField("retweeted_status", _RAW_ORIGINAL),
-        T.StructField("_corrupt_record", T.StringType()),
     ]
 )
 

@@ -8,7 +8,7 @@ without the fields a ranking needs) is rejected with a reason.
 
 Parsing uses ``from_json`` with a fixed schema in permissive mode, so it runs
 inside the scan's stage with no Python; counters that collectors quote as
-strings are read as text and converted strictly.
+strings are read as text and converted strictly, so one written as ``3.0`` is null.
 """
 
 from __future__ import annotations
@@ -40,29 +40,22 @@ LANDED_SCHEMA = (
 )
 
 
-def _single_object(value: F.Column) -> F.Column:
-    """True when the text holds nothing after its first complete JSON object.
+def whole_object(value: F.Column, schema: str) -> F.Column:
+    """``value`` parsed as one complete JSON object of ``schema``, or null.
 
-    Spark's JSON reader stops after the first value, so ``{...} x`` or
-    ``{...}{...}`` would otherwise parse.  With string literals blanked and
-    white space removed, a single object ends with ``}``, has balanced
-    brackets, and never has a closing bracket followed by anything other
-    than ``,``, ``}`` or ``]``.
+    Spark's JSON reader stops after the first value, so text behind an object would go
+    unnoticed.  The value is therefore put into an object of its own, followed by the
+    value's digest: only if nothing but one value stands before it, the digest is found.
     """
-    # Escape pairs go first, so string literals can be blanked with a plain
-    # character class; both patterns run without backtracking on long texts.
-    unescaped = F.regexp_replace(value, r"\\.", "")
-    skeleton = F.regexp_replace(F.regexp_replace(unescaped, r'"[^"]*"', '""'), r"\s+", "")
-
-    def count(ch: str) -> F.Column:
-        return F.length(skeleton) - F.length(F.regexp_replace(skeleton, "\\" + ch, ""))
-
-    return (
-        skeleton.endswith("}")
-        & ~skeleton.rlike(r"[}\]][^,}\]]")
-        & (count("{") == count("}"))
-        & (count("[") == count("]"))
-    )
+    digest = F.sha2(value, 256)
+    enclosed = F.concat(F.lit('{"line":'), value, F.lit(',"end":"'), digest, F.lit('"}'))
+    parsed = F.from_json(enclosed, f"line {schema}, end string, _corrupt_record string", _PARSE_OPTIONS)
+    return F.when(parsed["_corrupt_record"].isNull() & (parsed["end"] == digest), parsed["line"])
+
+
+def is_json(value: F.Column, kind: str) -> F.Column:
+    """True where a variant holds a JSON value of a type, such as ``STRING`` or ``BIGINT``."""
+    return F.coalesce(F.schema_of_variant(value) == kind, F.lit(False))
 
 
 def _number(c: F.Column) -> F.Column:
@@ -76,15 +69,14 @@ def parse_status_lines(lines: DataFrame) -> DataFrame:
     Returns ``file_name, line_no, value, status, reason`` where ``status`` is
     the nested status in the shape of the tweets table.
     """
-    js = F.from_json(F.col("value"), schemas.RAW_STATUS_JSON, _PARSE_OPTIONS)
+    js = whole_object(F.col("value"), schemas.RAW_STATUS_JSON.simpleString())
     parsed = lines.select("file_name", "line_no", "value", js.alias("j"))
     j = F.col("j")
     rt = j["retweeted_status"]
     reason = (
         F.when(is_blank(F.col("value")), F.lit("blank"))
-        .when(j.isNull() | j["_corrupt_record"].isNotNull(), F.lit("malformed"))
-        .when(~_single_object(F.col("value")), F.lit("malformed"))
-        .when(j["user"]["screen_name"].isNull(), F.lit("no_user"))
+        .when(j.isNull(), F.lit("malformed"))
+        .when(~is_json(j["user"]["screen_name"], "STRING"), F.lit("no_user"))
         .when(
             rt.isNotNull() & (rt["id"].isNull() | rt["user"]["screen_name"].isNull()),
             F.lit("incomplete_retweet"),
@@ -109,7 +101,7 @@ def parse_status_lines(lines: DataFrame) -> DataFrame:
         j["created_at"].alias("created_at"),
         F.struct(
             _number(j["user"]["id"]).alias("id"),
-            j["user"]["screen_name"].alias("screen_name"),
+            j["user"]["screen_name"].cast("string").alias("screen_name"),
             j["user"]["name"].alias("name"),
             _number(j["user"]["followers_count"]).alias("followers_count"),
         ).alias("user"),

@@ -90,12 +90,9 @@ def run_tweet_ingest(lines: DataFrame, table: str, quarantine: str, checkpoint:
     """Parse streamed collector lines; land valid statuses and quarantine the rest."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = SJ.parse_status_lines(batch).persist()
-        try:
-            write_batch(SJ.accepted_statuses(parsed), table, batch_id)
-            write_batch(SJ.rejected_lines(parsed), quarantine, batch_id)
-        finally:
-            parsed.unpersist()
+        parsed = SJ.parse_status_lines(batch)
+        write_batch(SJ.accepted_statuses(parsed), table, batch_id)
+        write_batch(SJ.rejected_lines(parsed), quarantine, batch_id)
 
     return _start(lines, handle, checkpoint, available_now=available_now)
 

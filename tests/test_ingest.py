@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, duck, tables_dir
@@ -138,3 +139,19 @@ def test_very_long_lines_parse(spark):
     df = spark.createDataFrame([("x", 1, line), ("x", 2, line + " extra")], schemas.LINE)
     reasons = [r["reason"] for r in SJ.parse_status_lines(df).orderBy("line_no").collect()]
     assert reasons == [None, "malformed"]
+
+
+@pytest.mark.parametrize("line, reason", [
+    ('{"user": {"screen_name": "a"}}, {"user": {"screen_name": "b"}}', "malformed"),
+    ('{"user": {"screen_name": "a"}}}', "malformed"),
+    ('{"user": {"screen_name": "a"}, "end": 1} x', "malformed"),
+    ('[{"user": {"screen_name": "a"}}]', "malformed"),
+    ('{"user": {"screen_name": 7}}', "no_user"),
+    ('{"user": {"screen_name": true}}', "no_user"),
+    ('{"user": {"screen_name": {"x": 1}}}', "no_user"),
+    (' {"user": {"screen_name": "7"}} ', None),
+])
+def test_only_one_object_with_a_text_as_name_is_accepted(spark, line, reason):
+    # Made-up lines.
+    parsed = SJ.parse_status_lines(spark.createDataFrame([("x", 1, line)], schemas.LINE)).first()
+    assert parsed["reason"] == reason
