@@ -50,10 +50,12 @@ def _star(key: np.ndarray, name: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return order, edge, np.repeat(name[order][edge], np.diff(edge, append=len(order)))
 
 
-def link_by_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+def link_by_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
+                 column: str = "text") -> DataFrame:
     """Edges (``a``, ``b``) that connect all sets which share a key.
 
-    ``keys_of`` returns keys and the name of the set of each.  A task sends each key once,
+    ``keys_of`` returns keys and the name of the set of each; it gets slices of a few
+    megabytes of ``column``.  A task sends each key once,
     with its least set, so a key that very many sets share stays small.
     """
     buckets = bucket_count(rows)
@@ -75,7 +77,7 @@ def link_by_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], tuple[np.n
 
     def collect(batches):
         held, size = [], 0
-        for batch in slices(batches):
+        for batch in slices(batches, column):
             held.append(keys_of(batch))
             size += len(held[-1][0])
             if size >= FLUSH_RECORDS:

@@ -1,194 +1,45 @@
 """Link documents whose sets of word shingles have a high Jaccard similarity.
 
-Two steps keep the exact join near linear.
-
-1. *Blocks.*  The space of shingle hashes is halved again and again.  If two sets are
-   similar, they are at least as similar within one of the halves, so some small cell
-   holds exactly the same shingles of both.  Sets that share such a cell are in the same
-   block; documents without a partner drop out here, having sent only hashes.
-2. *T-occurrence search within blocks.*  Each set searches an inverted index for the sets
-   that occur in enough of its lists.  DivideSkip merges the short lists with a heap and
-   probes the long ones by binary search.  Sets leave the index once they are linked, so
-   a group of copies costs about one search per copy and never all pairs.
+Documents that share one of their rarest shingles form blocks, outside of which no document
+has a similar one.  Within a block each set searches an inverted index for the sets that
+occur in enough of its lists (T-occurrence search).  DivideSkip (Li, Lu and Lu, 2008) merges
+the short lists with a heap and probes the long ones by bisection.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
-from bisect import bisect_left
 from itertools import groupby
+from math import log2
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ripple.llm.components import connected_components
-from ripple.llm.packed import BLOCK, bucket_count, by_bucket, pack, take_ranges
-from ripple.llm.tables import saved
-from ripple.llm.words import WHITE_SPACE, Alphabet, mix, read_words, slices
+from ripple.llm.blocks import TASK_SETS, TASK_SHINGLES, group_documents
+from ripple.llm.rare_shingles import link_by_rare_shingles
+from ripple.llm.shingles import overlap_needed
 
-ALPHABET = Alphabet(WHITE_SPACE, lower=True)
-FLUSH_CELLS = 500_000
-# Shingles in one search task; larger blocks are split and their parts linked again.
-TASK_SHINGLES = 1_000_000
-# Members of each part that stand for it when parts of a block are linked.
-ENVOYS = 16
-# Weight of a heap step against a binary probe, as DivideSkip's authors tuned it.
+# Weight of a heap step against a probe, as the method's authors tuned it.
 MU = 0.01
-# Cost of a binary probe against counting one entry of a list in bulk.
-PROBE = 30
-# List entries counted in one step.
-COUNTED_AT_ONCE = 500_000
-# Lists that hold more than one in so many sets are counted by matrix products.
-DENSE = 16
-# Overlaps, and cells of a matrix, held at once.
-CELLS_AT_ONCE = 2_000_000
-
-CELL = np.dtype([("cell", "<u8"), ("set", "<i8"), ("peer", "<i8")])
-
-
-def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct shingle hashes in order, and the border of each set.
-
-    A text with fewer words than ``length`` has its whole word sequence as only shingle.
-    """
-    words = read_words(texts, ALPHABET)
-    sizes = np.diff(words.first)
-    fits = np.arange(len(words)) + length <= words.text_end()
-    hashes = words.runs(length)
-    for n in range(1, length):
-        short = words.first[:-1][sizes == n]
-        if len(short):
-            hashes[short] = words.runs(n)[short]
-            fits[short] = True
-    text, hashes = words.text_of()[fits], hashes[fits]
-    borders = np.searchsorted(text, np.arange(len(sizes) + 1))
-    for a, b in zip(borders[:-1].tolist(), borders[1:].tolist(), strict=True):
-        hashes[a:b].sort()
-    distinct = np.ones(len(hashes), dtype=bool)
-    distinct[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
-    return hashes[distinct], np.searchsorted(text[distinct], np.arange(len(sizes) + 1))
-
-
-def _sums(values: np.ndarray, borders: np.ndarray) -> np.ndarray:
-    total = np.concatenate([np.zeros(1, dtype=values.dtype), np.cumsum(values)])
-    return total[borders[1:]] - total[borders[:-1]]
-
-
-def set_names(hashes: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 128-bit name for each set, as two signed halves."""
-    halves = (mix(hashes), mix(hashes * np.uint64(3) + np.uint64(1)))
-    return tuple(mix(_sums(half, borders)).view(np.int64) for half in halves)
-
-
-def shared_cells(hashes: np.ndarray, borders: np.ndarray, percent: int
-                 ) -> tuple[np.ndarray, np.ndarray]:
-    """Names of the cells of each set; similar sets have one in common.
 
-    A cell too small for two similar sets to differ in it is named by its content.  Larger
-    cells are halved by the next bit of the hashes.
-    """
-    owner = np.repeat(np.arange(len(borders) - 1), np.diff(borders))
-    mixed, names, owners, level = mix(hashes), [], [], 0
-    while len(hashes):
-        half = hashes >> np.uint64(64 - level) if level else np.zeros_like(hashes)
-        edge = np.flatnonzero(np.append(
-            True, (half[1:] != half[:-1]) | (owner[1:] != owner[:-1])))
-        size = np.diff(edge, append=len(hashes))
-        equal = size * (100 - percent) < 100
-        names.append(mix(np.add.reduceat(mixed, edge)[equal] + np.uint64(level)))
-        owners.append(owner[edge[equal]])
-        deeper = np.repeat(size * (100 - percent) >= percent, size)
-        hashes, owner, mixed = hashes[deeper], owner[deeper], mixed[deeper]
-        level += 1
-    if not names:
-        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
-    return np.concatenate(names), np.concatenate(owners)
-
-
-def _star(cell: np.ndarray, name: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Order records by cell; returns the order, where cells begin, and each one's least set."""
-    order = np.lexsort((name, cell))
-    edge = np.flatnonzero(np.append(True, cell[order][1:] != cell[order][:-1]))
-    return order, edge, np.repeat(name[order][edge], np.diff(edge, append=len(order)))
-
-
-def _candidate_links(docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """Edges (``a``, ``b``) between names of sets that share a cell, as stars."""
-    buckets = bucket_count(docs)
-
-    def forward(held):
-        cell, name = (np.concatenate(parts) for parts in zip(*held, strict=True))
-        if not len(cell):
-            return
-        order, edge, least = _star(cell, name)
-        # Within the task, a cell's other sets link to its least one, which alone travels on.
-        links = np.unique(np.stack([name[order], least], axis=1)[name[order] != least], axis=0)
-        records = np.zeros(len(edge) + len(links), dtype=CELL)
-        records["cell"][:len(edge)] = cell[order][edge]
-        records["set"][:len(edge)] = name[order][edge]
-        if len(links):
-            records["set"][len(edge):], records["peer"][len(edge):] = links.T
-        key = records["cell"].copy()
-        key[len(edge):] = records["set"][len(edge):].view(np.uint64)
-        yield from pack(key, buckets, records)
 
-    def collect(batches):
-        held, size = [], 0
-        for batch in slices(batches):
-            hashes, borders = shingle_sets(batch.column("text"), length)
-            cells, owner = shared_cells(hashes, borders, percent)
-            held.append((cells, set_names(hashes, borders)[0][owner]))
-            size += len(cells)
-            if size >= FLUSH_CELLS:
-                yield from forward(held)
-                held, size = [], 0
-        if held:
-            yield from forward(held)
-
-    def compare(records, _):
-        linked = records["peer"] != 0
-        met, rest = records[linked], records[~linked]
-        links = np.stack([met["set"], met["peer"]], axis=1)
-        if len(rest):
-            order, _, least = _star(rest["cell"], rest["set"])
-            pairs = np.stack([rest["set"][order], least], axis=1)
-            links = np.concatenate([links, pairs[pairs[:, 0] != pairs[:, 1]]])
-        links = np.unique(links, axis=0)
-        if len(links):
-            yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])],
-                                             names=["a", "b"])
-
-    blocks = docs.select("text").mapInArrow(collect, BLOCK)
-    return by_bucket(blocks, compare, CELL, None, "a long, b long")
-
-
-class ShrinkingIndex:
-    """An inverted index of shingle sets that forgets sets once they are linked."""
+class InvertedIndex:
+    """For each shingle the sets that hold it; sets are forgotten once they are linked."""
 
     def __init__(self, sets: list[np.ndarray], percent: int):
         self.sets, self.percent = sets, percent
-        self.alive = np.ones(len(sets), dtype=bool)
         self.lengths = np.array([len(s) for s in sets])
-        self.found: dict[int, np.ndarray] = {}
-        self.batch = 1
+        self.alive = np.ones(len(sets), dtype=bool)
         self._build()
 
     def _build(self) -> None:
-        # The old index goes before the new one is made, so that a task never holds both.
-        self.owner = self.owners = self.keys = self.first = self.size = self.dense = None
-        self.rows = rows = np.flatnonzero(self.alive)
+        rows = np.flatnonzero(self.alive)
         self.built = self.left = len(rows)
         shingles = np.concatenate([self.sets[i] for i in rows] or [np.zeros(0, dtype=np.uint64)])
         order = np.argsort(shingles, kind="stable")
-        self.owner = np.repeat(rows.astype(np.int32), self.lengths[rows])[order]
+        self.owner = np.repeat(rows, self.lengths[rows])[order]
         shingles = shingles[order]
-        del order
-        change = np.ones(len(shingles), dtype=bool)
-        change[1:] = shingles[1:] != shingles[:-1]
-        self.first = np.flatnonzero(change)
+        self.first = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1])[:len(shingles)])
         self.keys = shingles[self.first]
         self.size = np.diff(self.first, append=len(shingles))
 
@@ -198,13 +49,10 @@ class ShrinkingIndex:
         if self.left < self.built // 2:
             self._build()
 
-    def similar(self, row: int, later: list[int]) -> list[int]:
-        """Sets still in the index that are similar to the one in ``row``.
-
-        The last ones of ``later`` are those that will be asked for next.
-        """
-        query, percent = self.sets[row], self.percent
-        least = -(-percent * len(query) // 100)  # overlap with the smallest set that can be similar
+    def similar(self, row: int) -> list[int]:
+        """Sets still in the index that are similar to the one in ``row``."""
+        query = self.sets[row]
+        least = -(-self.percent * len(query) // 100)  # overlap with the smallest set that can be similar
         if not self.left or not len(query):
             return []
         at = np.minimum(np.searchsorted(self.keys, query), len(self.keys) - 1)
@@ -212,176 +60,26 @@ class ShrinkingIndex:
         if len(at) < least:
             return []
         at = at[np.argsort(self.size[at], kind="stable")]
-        first, size = self.first[at], self.size[at]
-        long = min(least - 1, int(least / (MU * math.log2(int(size[-1]) + 1) + 1)))
-        if PROBE * long * size[:len(at) - long].sum() > size.sum():
-            # Dense lists, as in a group of copies: counting them all is cheaper than probing.
-            if row not in self.found:
-                self._search_ahead(row, later)
-            near = self.found.pop(row)
-            return near[self.alive[near]].tolist()
-        if self.owners is None:
-            # Heap and bisection want a plain list; dense blocks never need this copy.
-            self.owners = self.owner.tolist()
-        first, size = first.tolist(), size.tolist()
-        short = [self.owners[a:a + n] for a, n in zip(first[:len(at) - long], size, strict=False)]
-        found = []
-        for other, hits in groupby(heapq.merge(*short)):
-            count = sum(1 for _ in hits)
-            if not self.alive[other] or count < least - long:
-                continue
-            needed = self._needed(len(query), int(self.lengths[other]))
-            for k in range(len(at) - long, len(at)):
-                if count >= needed or count + len(at) - k < needed:
-                    break
-                i = bisect_left(self.owners, other, first[k], first[k] + size[k])
-                count += i < first[k] + size[k] and self.owners[i] == other
-            if count >= needed:
-                found.append(other)
-        return found
-
-    def _search_ahead(self, row: int, later: list[int]) -> None:
-        """Find the sets similar to ``row`` and to others that will search later.
-
-        The index only shrinks, so what is found now holds later for sets still in it.  The
-        batches grow, as the first few searches often empty the index of a group of copies.
-        """
-        most = min(self.batch, CELLS_AT_ONCE // self.built)
-        ahead = later[:-most - 1:-1] + np.flatnonzero(self.alive)[:2 * most].tolist()
-        ahead = [i for i in dict.fromkeys(ahead) if i != row and i not in self.found]
-        asked = np.array([row, *ahead[:most]])
-        self.batch *= 2
-        counts = self._count(asked)
-        for i, count in zip(asked.tolist(), counts, strict=True):
-            near = self.rows[count >= self._needed(self.lengths[i], self.lengths[self.rows])]
-            self.found[i] = near[self.alive[near]]
-
-    def _count(self, asked: np.ndarray) -> np.ndarray:
-        """The overlap of each asked set with each of ``rows``."""
-        if self.dense is None:
-            self._lay_out_dense_lists()
-        query = np.repeat(np.arange(len(asked)), self.lengths[asked])
-        shingles = np.concatenate([self.sets[i] for i in asked])
-        at = np.minimum(np.searchsorted(self.keys, shingles), len(self.keys) - 1)
-        known = self.keys[at] == shingles
-        at, query = at[known], query[known]
-        column = self.column[at]
-        counts = np.zeros(len(asked) * self.built, dtype=np.float32)
-        # Short lists are merged by counting their entries.
-        at, into = at[column < 0], query[column < 0] * self.built
-        first, size = self.first[at], self.size[at]
-        for lists in np.split(np.arange(len(at)), np.flatnonzero(np.diff(np.cumsum(size) // COUNTED_AT_ONCE)) + 1):
-            cells, hits = np.unique(
-                self.place[take_ranges(self.owner, first, size, lists)] + np.repeat(into[lists], size[lists]),
-                return_counts=True)
-            counts[cells] += hits
-        counts = counts.reshape(len(asked), self.built)
-        # Long lists are looked up as rows of a table, for all asked sets at once.
-        step = max(1, CELLS_AT_ONCE // self.built)
-        for a in range(0, len(self.dense), step):
-            here = (column >= a) & (column < a + step)
-            lists = self.dense[a:a + step].astype(np.float32)
-            wanted = np.zeros((len(asked), len(lists)), dtype=np.float32)
-            wanted[query[here], column[here] - a] = 1
-            counts += wanted @ lists
-        return counts
-
-    def _lay_out_dense_lists(self) -> None:
-        long = np.flatnonzero(self.size * DENSE > self.built)
-        self.column = np.full(len(self.keys), -1, dtype=np.int32)
-        self.column[long] = np.arange(len(long))
-        self.place = np.zeros(len(self.sets), dtype=np.int64)
-        self.place[self.rows] = np.arange(self.built)
-        self.dense = np.zeros((len(long), self.built), dtype=np.uint8)
-        for i, a, n in zip(range(len(long)), self.first[long], self.size[long], strict=True):
-            self.dense[i, self.place[self.owner[a:a + n]]] = 1
-
-    def _needed(self, size, other):
-        """The overlap that ``100 * intersection >= percent * union`` asks for."""
-        return -(-self.percent * (size + other) // (100 + self.percent))
-
-
-def link_sets(sets: list[np.ndarray], labels: list[int], percent: int) -> dict[int, int]:
-    """Join labels whose sets are linked: for each label, one label of its component.
-
-    Walks each component from set to set.  Every set searches once, for sets not reached yet.
-    """
-    members: dict[int, list[int]] = {}
-    for row, label in enumerate(labels):
-        members.setdefault(label, []).append(row)
-    index, root = ShrinkingIndex(sets, percent), {}
-    for seed in sorted(members, key=lambda label: -len(members[label])):
-        if seed in root:
-            continue
-        root[seed] = seed
-        index.remove(members[seed])
-        queue = list(members[seed])
-        while queue and index.left:
-            for label in {labels[other] for other in index.similar(queue.pop(), queue)}:
-                root[label] = seed
-                index.remove(members[label])
-                queue += members[label]
-    return root
-
-
-def _search(members: DataFrame, keys: list[str], percent: int) -> DataFrame:
-    """Search within each group of ``members``; returns joined labels (``a``, ``b``)."""
-
-    def search(table: pa.Table) -> pa.Table:
-        ids, labels = table["id"].to_pylist(), table["label"].to_pylist()
-        unique = {i: row for row, i in enumerate(ids)}
-        shingles = table["shingles"]
-        sets = [np.frombuffer(shingles[row].as_buffer(), dtype=np.uint64) for row in unique.values()]
-        root = link_sets(sets, [labels[row] for row in unique.values()], percent)
-        return pa.table({"a": pa.array(root.keys(), pa.int64()), "b": pa.array(root.values(), pa.int64())})
-
-    return members.groupBy(*keys).applyInArrow(search, "a long, b long").where("a <> b")
-
-
-def _links(members: DataFrame, percent: int, task_shingles: int) -> DataFrame:
-    """Edges that connect linked members of each block (``block``, ``id``, ``shingles``)."""
-    sizes = members.groupBy("block").agg(
-        F.ceil(F.sum(F.octet_length("shingles")) / (8 * task_shingles)).alias("parts"))
-    members = members.join(sizes, "block").select(
-        "block", "id", "shingles", "parts", F.col("id").alias("label"),
-        F.pmod(F.xxhash64("id"), "parts").alias("part"))
-    links = saved(_search(members, ["block", "part"], percent), "links")
-    split = saved(members.where("parts > 1").drop("label"), "split-blocks")
-    if split.isEmpty():
-        return links
-
-    # Envoys of each part's largest component link the parts, so that few sets stay outside
-    # the block's main component.  They are far fewer than the members they stand for.
-    def labelled(links):
-        return split.join(connected_components(links), F.col("id") == F.col("node"), "left").select(
-            split.columns + [F.coalesce("component", "id").alias("label")])
-
-    def largest(rows, keys):
-        counts = rows.groupBy(*keys, "label").count()
-        return counts.groupBy(*keys).agg(F.max_by("label", F.struct("count", "label")).alias("main"))
-
-    rows = labelled(links)
-    main = rows.join(largest(rows, ["block", "part"]), ["block", "part"]).where("label = main")
-    spread = F.pmod(F.xxhash64("id", F.lit(1)), F.greatest(F.lit(1), F.floor(F.col("n") / ENVOYS)))
-    envoys = main.join(main.groupBy("block", "part").agg(F.count("*").alias("n")), ["block", "part"]).where(
-        spread == 0).select("block", "id", "shingles")
-    if envoys.count() < split.count():
-        links = saved(links.unionByName(_links(envoys, percent, task_shingles)), "links")
-
-    # Every set outside the main component meets every other part of its block.
-    rows = saved(labelled(links), "split-blocks")
-    rows = rows.join(largest(rows, ["block"]), "block")
-    outside = rows.where("label <> main").withColumn("other", F.col("part"))
-    inside = rows.join(outside.select("block", "other").distinct(), "block").where("part <> other")
-    outside = outside.withColumn(
-        "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).where("part <> other")
-    met = inside.select("block", "part", "other", "id", "label", "shingles").unionByName(
-        outside.select("block", "part", "other", "id", "label", "shingles"))
-    return links.unionByName(saved(_search(met, ["block", "part", "other"], percent), "links"))
-
-
-def link_similar_documents(docs: DataFrame, length: int = 5, percent: int = 80,
-                           task_shingles: int = TASK_SHINGLES) -> DataFrame:
+        lists = [self.owner[a:a + n] for a, n in zip(self.first[at].tolist(), self.size[at].tolist(), strict=True)]
+        long = min(least - 1, int(least / (MU * log2(len(lists[-1]) + 1) + 1)))
+        short, long = lists[:len(lists) - long], lists[len(lists) - long:]
+        merged = [(other, sum(1 for _ in hits)) for other, hits in groupby(heapq.merge(*(x.tolist() for x in short)))]
+        other, count = np.array(merged, dtype=np.int64).reshape(-1, 2).T
+        needed = overlap_needed(len(query), self.lengths[other], self.percent)
+        left = len(long)
+        for probed in long:
+            able = self.alive[other] & (count + left >= needed) if left % 8 == 0 or left == len(long) else slice(None)
+            other, count, needed = other[able], count[able], needed[able]
+            if not len(other):
+                return []
+            place = np.minimum(np.searchsorted(probed, other), len(probed) - 1)
+            count = count + (probed[place] == other)
+            left -= 1
+        return other[self.alive[other] & (count >= needed)].tolist()
+
+
+def link_similar_documents(docs: DataFrame, length: int = 5, percent: int = 80, task_shingles: int = TASK_SHINGLES,
+                           task_sets: int = TASK_SETS) -> DataFrame:
     """Group documents that are linked, directly or through others.
 
     Two documents link when their sets of ``length``-word shingles satisfy
@@ -394,36 +92,5 @@ def link_similar_documents(docs: DataFrame, length: int = 5, percent: int = 80,
     ``doc_id`` has no component and links nothing.  Rows that share a ``doc_id`` are taken
     for copies of one row.
     """
-    def describe(batches):
-        for batch in slices(batches):
-            hashes, borders = shingle_sets(batch.column("text"), length)
-            high, low = set_names(hashes, borders)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(borders), pa.int64()), pa.array(high), pa.array(low)],
-                names=["doc_id", "n_shingles", "high", "low"])
-
-    def spell(batches):
-        for batch in slices(batches):
-            hashes, borders = shingle_sets(batch.column("text"), length)
-            sets = [hashes[a:b].tobytes() for a, b in zip(borders[:-1], borders[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("block"), batch.column("id"), pa.array(sets, pa.binary())],
-                names=["block", "id", "shingles"])
-
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    name = ["high", "low", "n_shingles"]
-    sets = saved(docs.mapInArrow(describe, "doc_id long, n_shingles long, high long, low long"), "sets")
-    distinct = sets.where("n_shingles > 0 and doc_id is not null").groupBy(*name).agg(
-        F.min("doc_id").alias("id"))
-    blocks = connected_components(_candidate_links(docs, length, percent))
-    chosen = distinct.join(blocks, F.col("high") == F.col("node")).select(
-        F.col("component").alias("block"), "id")
-    members = saved(
-        docs.join(chosen, F.col("doc_id") == F.col("id"))
-        .select("block", "id", "text").mapInArrow(spell, "block long, id long, shingles binary"), "members")
-    components = connected_components(_links(members, percent, task_shingles))
-    groups = distinct.join(components, F.col("id") == F.col("node"), "left").select(
-        *name, F.coalesce("component", "id").alias("component_id"))
-    return sets.join(groups, name, "left").select(
-        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-        .alias("component_id"))
+    return group_documents(docs, length, lambda texts: link_by_rare_shingles(texts, length, percent),
+                           lambda sets: InvertedIndex(sets, percent), task_shingles=task_shingles, task_sets=task_sets)

@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from ripple.llm.ngram_join import link_sets
+from ripple.llm.blocks import join_labels
+from ripple.llm.ngram_join import InvertedIndex
 
 
 def similar(a, b, percent):
@@ -32,6 +33,6 @@ def test_copies_with_changes_are_linked_as_by_all_pairs(seed, percent):
         copy[other] = rng.integers(0, 1 << 60, other.sum(), dtype=np.uint64)
         sets.append(np.unique(copy[:rng.integers(len(copy) * 3 // 4, len(copy)) + 1]))
     expected = components_of_all_pairs(sets, percent)
-    found = link_sets(sets, list(range(len(sets))), percent)
+    found = join_labels(InvertedIndex(sets, percent), list(range(len(sets))))
     pairs = {(expected[i], found[i]) for i in range(len(sets))}
     assert len(pairs) == len(set(expected)) == len(set(found.values()))
