@@ -66,15 +66,13 @@ class InvertedIndex:
         merged = [(other, sum(1 for _ in hits)) for other, hits in groupby(heapq.merge(*(x.tolist() for x in short)))]
         other, count = np.array(merged, dtype=np.int64).reshape(-1, 2).T
         needed = overlap_needed(len(query), self.lengths[other], self.percent)
-        left = len(long)
-        for probed in long:
-            able = self.alive[other] & (count + left >= needed) if left % 8 == 0 or left == len(long) else slice(None)
+        for left, probed in zip(range(len(long), 0, -1), long, strict=True):
+            able = self.alive[other] & (count + left >= needed)
             other, count, needed = other[able], count[able], needed[able]
             if not len(other):
                 return []
             place = np.minimum(np.searchsorted(probed, other), len(probed) - 1)
-            count = count + (probed[place] == other)
-            left -= 1
+            count += probed[place] == other
         return other[self.alive[other] & (count >= needed)].tolist()
 
 

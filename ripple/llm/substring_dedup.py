@@ -67,11 +67,11 @@ def choose_anchors(words: Words, window: int = WINDOW) -> tuple[np.ndarray, ...]
 
 
 def _anchor_records(words: Words, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One record per anchor and the 32-bit hashes of the windows that chose it."""
+    """One record per anchor and the hashes of the windows that chose it."""
     anchor_at, name, fits = choose_anchors(words)
     starts = np.flatnonzero(fits)
     if not len(starts):
-        return np.zeros(0, dtype=ANCHOR), np.zeros(0, dtype="<u4")
+        return np.zeros(0, dtype=ANCHOR), np.zeros(0, dtype="<u8")
     at = anchor_at[starts]
     new = (np.diff(at, prepend=-1) != 0) | (np.diff(starts, prepend=-2) != 1)
     head = np.flatnonzero(new)
@@ -82,7 +82,7 @@ def _anchor_records(words: Words, doc_ids: np.ndarray) -> tuple[np.ndarray, np.n
     records["first"] = starts[head] - words.first[text]
     records["shift"] = at[head] - starts[head]
     records["count"] = np.diff(head, append=len(starts))
-    return records, (words.runs(WINDOW)[starts] >> np.uint64(32)).astype("<u4")
+    return records, words.runs(WINDOW)[starts]
 
 
 def _settle(records: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,7 +93,7 @@ def _settle(records: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.nda
     """
     counts = records["count"].astype(np.int64)
     step = np.arange(len(hashes)) - np.repeat(np.cumsum(counts) - counts, counts)
-    content = np.add.reduceat(mix(hashes + (step.astype(np.uint64) << np.uint64(32))),
+    content = np.add.reduceat(mix(hashes + mix(step.astype(np.uint64) + np.uint64(1))),
                               np.cumsum(counts) - counts)
     key = mix(content + records["anchor"] * np.uint64(3) + records["shift"])
     _, group = np.unique(key, return_inverse=True)
@@ -137,12 +137,12 @@ def _repeated_windows(records: np.ndarray, hashes: np.ndarray):
     shared, counts = records[order], counts[order]
     step = np.arange(len(window)) - np.repeat(np.cumsum(counts) - counts, counts)
     of = np.repeat(np.arange(len(shared)), counts)
-    shift = (shared["shift"][of] - step).astype(np.uint64)
-    key = mix(shared["anchor"][of] + (window.astype(np.uint64) << np.uint64(8)) + shift)
-    order = np.argsort(key, kind="stable")
-    key, doc = key[order], shared["doc"][of][order]
-    edge = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-    owner = np.repeat(np.minimum.reduceat(doc, edge), np.diff(edge, append=len(key)))
+    # Equal windows agree in their own 64 bits and in the 64 of their anchor.
+    anchor = shared["anchor"][of]
+    order = np.lexsort((anchor, window))
+    window, anchor, doc = window[order], anchor[order], shared["doc"][of][order]
+    edge = np.flatnonzero(np.append(True, (window[1:] != window[:-1]) | (anchor[1:] != anchor[:-1])))
+    owner = np.repeat(np.minimum.reduceat(doc, edge), np.diff(edge, append=len(window)))
     later = order[doc > owner]
     first = shared["first"][of][later].astype(np.int64) + step[later]
     return shared["doc"][of][later], first
@@ -188,7 +188,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     blocks = docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(collect, BLOCK)
-    return by_bucket(blocks, compare, ANCHOR, np.dtype("<u4"), "doc_id long, spans binary")
+    return by_bucket(blocks, compare, ANCHOR, np.dtype("<u8"), "doc_id long, spans binary")
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:

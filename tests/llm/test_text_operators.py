@@ -6,9 +6,12 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from ripple.llm import decontamination, exact_dedup, line_dedup, ngram_join, substring_dedup, url_filter
+from ripple.llm.words import WHITE_SPACE, Alphabet, read_words
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 SPACE = r"[\x20\x09-\x0D]"
@@ -143,3 +146,14 @@ def test_empty_tables_and_rows_without_an_id(spark):
             assert operator(docs).count() == len(rows)
         assert decontamination.find_benchmark_passages(docs, spark.createDataFrame(
             [], "item_id long, text string")).count() == len(rows)
+
+
+def test_a_common_phrase_alone_is_no_repeat():
+    # Windows around one phrase that very many documents hold, between words made up for the test.
+    count, phrase = 300_000, "six words that all documents hold"
+    texts = pa.array([" ".join(f"{i}-{k}" for k in range(7)) + f" {phrase} " + " ".join(f"{k}-{i}" for k in range(7))
+                      for i in range(count)])
+    words = read_words(texts, Alphabet(WHITE_SPACE, lower=False))
+    records, hashes = substring_dedup._anchor_records(words, np.arange(count))
+    assert len(records) > count
+    assert not len(substring_dedup._repeated_windows(records, hashes)[0])
