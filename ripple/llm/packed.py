@@ -12,13 +12,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# Buckets per shuffle partition, so that partitions fill evenly.
+# Buckets per shuffle partition; a task holds the records of one at a time.
 BUCKETS_PER_PARTITION = 4
 BLOCK = "bucket int, records binary, extra binary"
 
 
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def bucket_count(df: DataFrame) -> int:
-    return BUCKETS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return BUCKETS_PER_PARTITION * _partitions(df)
 
 
 def pack(keys: np.ndarray, buckets: int, records: np.ndarray,
@@ -68,7 +72,9 @@ def by_bucket(df: DataFrame, work: Callable, record: np.dtype, extra: np.dtype |
     def run(batches):
         now, records, more = None, [], []
         for batch in batches:
-            for bucket, block, beside in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            # The blocks stay in the batch until their bucket is joined.
+            blocks = ([value.as_buffer() for value in batch.column(name)] for name in ("records", "extra"))
+            for bucket, block, beside in zip(batch.column("bucket").to_pylist(), *blocks, strict=True):
                 if records and bucket != now:
                     yield from unpack(records, more)
                     records, more = [], []
@@ -78,4 +84,5 @@ def by_bucket(df: DataFrame, work: Callable, record: np.dtype, extra: np.dtype |
         if records:
             yield from unpack(records, more)
 
-    return df.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, schema)
+    # Hashing so few buckets would fill the partitions unevenly.
+    return df.repartitionById(_partitions(df), "bucket").sortWithinPartitions("bucket").mapInArrow(run, schema)
