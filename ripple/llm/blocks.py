@@ -8,7 +8,7 @@ about one search per copy and never all pairs.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Protocol
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ripple.llm.components import connected_components
-from ripple.llm.packed import BLOCK, bucket_count, by_bucket, pack
+from ripple.llm.packed import BLOCK, bucket_count, by_bucket, in_parts, pack
 from ripple.llm.shingles import set_names, shingle_sets
 from ripple.llm.tables import saved
 from ripple.llm.words import slices
@@ -27,8 +27,8 @@ TASK_SHINGLES = 1_000_000
 TASK_SETS = 1_000
 # Members of each part that stand for it when parts of a block are linked.
 ENVOYS = 16
-# Records brought together in a task before they travel on.
-FLUSH_RECORDS = 500_000
+# Bytes of text turned into sets at once.
+TEXT_BYTES = 1 << 20
 
 KEYED = np.dtype([("key", "<u8"), ("set", "<i8"), ("peer", "<i8")])
 
@@ -50,42 +50,25 @@ def _star(key: np.ndarray, name: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return order, edge, np.repeat(name[order][edge], np.diff(edge, append=len(order)))
 
 
-def link_by_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
-                 column: str = "text") -> DataFrame:
-    """Edges (``a``, ``b``) that connect all sets which share a key.
+def keyed_records(key: np.ndarray, name: np.ndarray) -> np.ndarray:
+    records = np.zeros(len(key), dtype=KEYED)
+    records["key"], records["set"] = key, name
+    return records
 
-    ``keys_of`` returns keys and the name of the set of each; it gets slices of a few
-    megabytes of ``column``.  A task sends each key once,
-    with its least set, so a key that very many sets share stays small.
-    """
-    buckets = bucket_count(rows)
 
-    def forward(held):
-        key, name = (np.concatenate(parts) for parts in zip(*held, strict=True))
-        if not len(key):
-            return
-        order, edge, least = _star(key, name)
-        links = np.unique(np.stack([name[order], least], axis=1)[name[order] != least], axis=0)
-        records = np.zeros(len(edge) + len(links), dtype=KEYED)
-        records["key"][:len(edge)] = key[order][edge]
-        records["set"][:len(edge)] = name[order][edge]
-        if len(links):
-            records["set"][len(edge):], records["peer"][len(edge):] = links.T
-        place = records["key"].copy()
-        place[len(edge):] = records["set"][len(edge):].view(np.uint64)
-        yield from pack(place, buckets, records)
+def send_keys(records: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Send each key once, with its least set, and what links its other sets to that one."""
+    order, edge, least = _star(records["key"], records["set"])
+    key, name = records["key"][order], records["set"][order]
+    links = np.unique(np.stack([name, least], axis=1)[name != least], axis=0)
+    met = np.zeros(len(links), dtype=KEYED)
+    met["set"], met["peer"] = links.T
+    place = np.concatenate([key[edge], met["set"].view(np.uint64)])
+    yield from pack(place, buckets, np.concatenate([keyed_records(key[edge], name[edge]), met]))
 
-    def collect(batches):
-        held, size = [], 0
-        for batch in slices(batches, column):
-            held.append(keys_of(batch))
-            size += len(held[-1][0])
-            if size >= FLUSH_RECORDS:
-                yield from forward(held)
-                held, size = [], 0
-        if held:
-            yield from forward(held)
 
+def link_sent_keys(blocks: DataFrame) -> DataFrame:
+    """Edges (``a``, ``b``) that connect all sets which share one of the keys sent."""
     def compare(records, _):
         linked = records["peer"] != 0
         met, rest = records[linked], records[~linked]
@@ -98,7 +81,22 @@ def link_by_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], tuple[np.n
         if len(links):
             yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
 
-    return by_bucket(rows.mapInArrow(collect, BLOCK), compare, KEYED, None, "a long, b long")
+    return by_bucket(blocks, compare, KEYED, None, "a long, b long")
+
+
+def link_by_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Edges (``a``, ``b``) that connect all sets which share a key.
+
+    ``keys_of`` returns keys and the name of the set of each.  A task sends each key once,
+    with its least set, so a key that very many sets share stays small.
+    """
+    buckets = bucket_count(rows)
+
+    def collect(batches):
+        keyed = (keyed_records(*keys_of(batch)) for batch in slices(batches))
+        yield from in_parts(keyed, lambda records: send_keys(records, buckets))
+
+    return link_sent_keys(rows.mapInArrow(collect, BLOCK))
 
 
 def join_labels(index: Index, labels: list[int]) -> dict[int, int]:
@@ -192,7 +190,7 @@ def group_documents(docs: DataFrame, length: int, candidates: Callable[[DataFram
     of the group.
     """
     def describe(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, limit=TEXT_BYTES):
             hashes, borders = shingle_sets(batch.column("text"), length)
             high, low = set_names(hashes, borders)
             yield pa.RecordBatch.from_arrays(
@@ -200,7 +198,7 @@ def group_documents(docs: DataFrame, length: int, candidates: Callable[[DataFram
                 names=["doc_id", "n_shingles", "high", "low"])
 
     def spell(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, limit=TEXT_BYTES):
             hashes, borders = shingle_sets(batch.column("text"), length)
             sets = [hashes[a:b].tobytes() for a, b in zip(borders[:-1], borders[1:], strict=True)]
             yield pa.RecordBatch.from_arrays(

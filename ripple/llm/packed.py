@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 # Buckets per shuffle partition; a task holds the records of one at a time.
 BUCKETS_PER_PARTITION = 4
 BLOCK = "bucket int, records binary, extra binary"
+# Records brought together in a task before they travel on.
+FLUSH_RECORDS = 500_000
 
 
 def _partitions(df: DataFrame) -> int:
@@ -58,31 +60,57 @@ def take_ranges(values: np.ndarray, first: np.ndarray, counts: np.ndarray,
     return values[at + np.arange(len(at))]
 
 
-def by_bucket(df: DataFrame, work: Callable, record: np.dtype, extra: np.dtype | None,
-              schema: str) -> DataFrame:
-    """Bring each bucket of packed blocks together and apply ``work(records, extra)``.
+def in_parts(arrays: Iterator[np.ndarray], forward: Callable, limit: int = FLUSH_RECORDS) -> Iterator[pa.RecordBatch]:
+    """Apply ``forward`` to the records of several arrays at once, about ``limit`` of them."""
+    held, size = [], 0
+    for records in arrays:
+        held.append(records)
+        size += len(records)
+        if size >= limit:
+            yield from forward(np.concatenate(held))
+            held, size = [], 0
+    if size:
+        yield from forward(np.concatenate(held))
 
-    ``work`` yields record batches of ``schema``.  A task holds one bucket at a time.
+
+def over_buckets(df: DataFrame, work: Callable, record: np.dtype, extra: np.dtype | None, schema: str) -> DataFrame:
+    """Bring each bucket of packed blocks together and apply ``work`` to those of a task.
+
+    ``work`` gets an iterator of ``(records, extra)``, one pair per bucket, and yields record
+    batches of ``schema``.  A task holds one bucket at a time.
     """
 
-    def unpack(records, more):
-        return work(np.frombuffer(b"".join(records), dtype=record),
-                    None if extra is None else np.frombuffer(b"".join(more), dtype=extra))
+    def joined(records, more):
+        return (np.frombuffer(b"".join(records), dtype=record),
+                None if extra is None else np.frombuffer(b"".join(more), dtype=extra))
 
-    def run(batches):
+    def buckets(batches):
         now, records, more = None, [], []
         for batch in batches:
             # The blocks stay in the batch until their bucket is joined.
             blocks = ([value.as_buffer() for value in batch.column(name)] for name in ("records", "extra"))
             for bucket, block, beside in zip(batch.column("bucket").to_pylist(), *blocks, strict=True):
                 if records and bucket != now:
-                    yield from unpack(records, more)
+                    yield joined(records, more)
                     records, more = [], []
                 now = bucket
                 records.append(block)
                 more.append(beside)
         if records:
-            yield from unpack(records, more)
+            yield joined(records, more)
+
+    def run(batches):
+        yield from work(buckets(batches))
 
     # Hashing so few buckets would fill the partitions unevenly.
     return df.repartitionById(_partitions(df), "bucket").sortWithinPartitions("bucket").mapInArrow(run, schema)
+
+
+def by_bucket(df: DataFrame, work: Callable, record: np.dtype, extra: np.dtype | None, schema: str) -> DataFrame:
+    """Apply ``work(records, extra)``, which yields record batches of ``schema``, to each bucket."""
+
+    def run(buckets):
+        for records, more in buckets:
+            yield from work(records, more)
+
+    return over_buckets(df, run, record, extra, schema)

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ripple.llm.blocks import FLUSH_RECORDS, link_by_keys
-from ripple.llm.packed import BLOCK, bucket_count, by_bucket, pack
+from ripple.llm.blocks import TEXT_BYTES, keyed_records, link_sent_keys, send_keys
+from ripple.llm.packed import BLOCK, bucket_count, in_parts, over_buckets, pack
 from ripple.llm.shingles import set_names, shingle_sets
 from ripple.llm.words import mix, slices
 
@@ -43,7 +43,7 @@ def common_shingles(docs: DataFrame, length: int) -> tuple[np.ndarray, np.ndarra
     The sample only decides on the order of shingles, never on which sets are linked.
     """
     def spell(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, limit=TEXT_BYTES):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(shingle_sets(batch.column("text"), length)[0].view(np.int64))], names=["shingle"])
 
@@ -127,31 +127,23 @@ def link_by_rare_shingles(docs: DataFrame, length: int, percent: int) -> DataFra
     """Edges (``a``, ``b``) between names of sets, which connect all that can be similar."""
     common, buckets = common_shingles(docs, length), bucket_count(docs)
 
-    def forward(records):
+    def send(records):
         settled = records["code"] >= SETTLED
         yield from pack(np.where(settled, mix(records["set"].view(np.uint64)), records["code"]), buckets, records)
 
-    def collect(batches):
-        held, size = [], 0
-        for batch in slices(batches):
-            held.append(describe_sets(batch.column("text"), length, percent, common))
-            size += len(held[-1])
-            if size >= FLUSH_RECORDS:
-                yield from forward(np.concatenate(held))
-                held, size = [], 0
-        if size:
-            yield from forward(np.concatenate(held))
-
-    def count(records, _):
-        found = count_holders(records)
-        yield from pack(mix(found["set"].view(np.uint64)), buckets, found)
-
-    def choose(records, _):
-        yield pa.RecordBatch.from_arrays([pa.array([rarest_shingles(records).tobytes()], pa.binary())], names=["keys"])
-
-    def keys_of(batch):
-        records = np.frombuffer(b"".join(batch.column("keys").to_pylist()), dtype=RECORD)
-        return mix(records["code"]), records["set"]
-
-    counted = by_bucket(docs.select("text").mapInArrow(collect, BLOCK), count, RECORD, None, BLOCK)
-    return link_by_keys(by_bucket(counted, choose, RECORD, None, "keys binary"), keys_of, "keys")
+    def describe(batches):
+        yield from in_parts((describe_sets(batch.column("text"), length, percent, common)
+                             for batch in slices(batches, limit=TEXT_BYTES)), send)
+
+    def count(shingles):
+        yield from in_parts((count_holders(records) for records, _ in shingles),
+                            lambda found: pack(mix(found["set"].view(np.uint64)), buckets, found))
+
+    def choose(sets):
+        chosen = (rarest_shingles(records) for records, _ in sets)
+        yield from in_parts((keyed_records(mix(records["code"]), records["set"]) for records in chosen),
+                            lambda keyed: send_keys(keyed, buckets))
+
+    described = docs.select("text").mapInArrow(describe, BLOCK)
+    counted = over_buckets(described, count, RECORD, None, BLOCK)
+    return link_sent_keys(over_buckets(counted, choose, RECORD, None, BLOCK))
