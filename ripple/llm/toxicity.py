@@ -19,7 +19,10 @@ from ripple.llm.tables import training_texts
 from ripple.llm.words import ASCII_NON_ALNUM, WHITE_SPACE, Alphabet, Words, read_words, slices, word_hashes
 
 TRAINING_DOCUMENTS = 12_000
-PREFIXES = (4, 5, 6)
+# Rows and bytes of training texts looked at together on the driver.
+PART_ROWS, PART_BYTES = 500, 1 << 20
+# Whole words, and beginnings of so many bytes.
+FEATURES = (None, 4, 5, 6)
 # Least share of a toxic word's uses that are in toxic documents.
 MIN_SHARE = 0.75
 # Chance that any word at all is tied to toxicity by accident.
@@ -88,16 +91,18 @@ def disguised_words(texts: pa.Array) -> tuple[list[str], np.ndarray]:
     return typed, np.array(rows, dtype=np.int64)
 
 
-def _features(words: Words) -> Iterator[np.ndarray]:
-    """Hashes of each word, then of its beginnings."""
-    yield words.hash
-    for n in PREFIXES:
-        cut = np.minimum(words.end, words.start + n)
-        yield np.where(cut < words.end, word_hashes(words.buffer, words.start, cut) + np.uint64(n), 0)
+def _feature(words: Words, length: int | None) -> np.ndarray:
+    """Hashes of each word, or of the first ``length`` bytes of longer words."""
+    if length is None:
+        return words.hash
+    cut = np.minimum(words.end, words.start + length)
+    return np.where(cut < words.end, word_hashes(words.buffer, words.start, cut) + np.uint64(length), 0)
 
 
 def _parts(texts: pd.Series) -> Iterator[pa.Array]:
-    for part in slices(iter([pa.record_batch({"text": pa.array(texts, pa.string())})])):
+    rows = (texts.iloc[first:first + PART_ROWS] for first in range(0, len(texts), PART_ROWS))
+    batches = (pa.record_batch({"text": pa.array(part, pa.string())}) for part in rows)
+    for part in slices(batches, limit=PART_BYTES):
         yield part.column("text")
 
 
@@ -141,38 +146,38 @@ class ToxicityModel:
         in toxic texts, only those features are counted, and no further than it takes to see
         that they aren't toxic.
         """
-        found = [([np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]) for _ in range(len(PREFIXES) + 1)]
-        harmless = [np.zeros(len(values), dtype=bool) for values, _ in known or []]
-        for part in _parts(texts):
-            words = read_words(part, PLAIN)
-            context = np.zeros(len(words), dtype=np.uint64)
-            context[1:] += words.hash[:-1]
-            context[:-1] += words.hash[1:] * np.uint64(3)
-            for kind, feature in enumerate(_features(words)):
-                use = feature * np.uint64(5) + (words.hash if kind else context)
+        result = []
+        # One kind at a time, which takes a fraction of the memory.
+        for kind, length in enumerate(FEATURES):
+            values, limit = known[kind] if known else (np.zeros(0, np.uint64), None)
+            harmless = np.zeros(len(values), dtype=bool)
+            features, uses = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+            for part in _parts(texts):
+                words = read_words(part, PLAIN)
+                context = np.zeros(len(words), dtype=np.uint64)
+                context[1:] += words.hash[:-1]
+                context[:-1] += words.hash[1:] * np.uint64(3)
+                feature = _feature(words, length)
+                use = feature * np.uint64(5) + (context if length is None else words.hash)
                 use, at = np.unique(use, return_index=True)
                 feature = feature[at]
                 wanted = feature != 0
                 if known:
-                    values, limit = known[kind]
                     which = np.minimum(np.searchsorted(values, feature), max(len(values) - 1, 0))
                     wanted &= (values[which] == feature) if len(values) else False
                     seen = np.bincount(which[wanted], minlength=len(values))[:len(values)]
-                    harmless[kind] |= seen * MIN_SHARE > limit * (1 - MIN_SHARE)
-                    wanted[wanted] = ~harmless[kind][which[wanted]]
-                found[kind][0].append(feature[wanted])
-                found[kind][1].append(use[wanted])
-        result = []
-        for kind, (features, uses) in enumerate(found):
+                    harmless |= seen * MIN_SHARE > limit * (1 - MIN_SHARE)
+                    wanted[wanted] = ~harmless[which[wanted]]
+                features.append(feature[wanted])
+                uses.append(use[wanted])
             _, at = np.unique(np.concatenate(uses), return_index=True)
-            features, n = np.unique(np.concatenate(features)[at], return_counts=True)
+            found, n = np.unique(np.concatenate(features)[at], return_counts=True)
             if known:
-                values = known[kind][0]
                 total = np.zeros(len(values))
-                total[np.searchsorted(values, features)] = n
-                result.append(np.where(harmless[kind], np.inf, total))
+                total[np.searchsorted(values, found)] = n
+                result.append(np.where(harmless, np.inf, total))
             else:
-                result.append((features, n))
+                result.append((found, n))
         return result
 
     def _evidence(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -181,7 +186,8 @@ class ToxicityModel:
         sieve = np.zeros(1 << 16, dtype=bool)
         sieve[self.hashes & np.uint64(len(sieve) - 1)] = True
         text = words.text_of()
-        for feature in _features(words) if len(self.hashes) else []:
+        for length in FEATURES if len(self.hashes) else []:
+            feature = _feature(words, length)
             maybe = np.flatnonzero(sieve[feature & np.uint64(len(sieve) - 1)])
             at = np.minimum(np.searchsorted(self.hashes, feature[maybe]), len(self.hashes) - 1)
             same = self.hashes[at] == feature[maybe]
@@ -216,7 +222,8 @@ def learn_letters(docs: DataFrame) -> LetterModel:
                                              names=["triple", "n"])
 
     counted = docs.select("text").mapInArrow(run, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n"))
-    return LetterModel((row.triple, row.n) for row in counted.collect())
+    found = counted.toArrow()
+    return LetterModel(zip(*(found[name].to_numpy().tolist() for name in ("triple", "n")), strict=True))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> ToxicityModel:
