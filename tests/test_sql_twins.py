@@ -12,6 +12,7 @@ from ripple.plans import daily_rankings as DR
 from ripple.plans import graph_jobs as GJ
 from ripple.plans import incremental_jobs as IJ2
 from ripple.plans import ingest_jobs as IJ
+from ripple.plans import network_jobs as NW
 from ripple.plans import quality_reports as QR
 from ripple.plans import pagerank_jobs as PJ
 from ripple.plans import ranking_jobs as RJ
@@ -63,6 +64,8 @@ CASES = {
     "retweeter_reach": (GJ.retweeter_reach, GJ.RETWEETER_REACH_SQL),
     "watchlist_subgraph": (GJ.watchlist_subgraph, GJ.WATCHLIST_SUBGRAPH_SQL),
     "follower_weighted_reach": (GJ.follower_weighted_reach, GJ.FOLLOWER_WEIGHTED_REACH_SQL),
+    "influencer_audience_overlap": (NW.influencer_audience_overlap, NW.INFLUENCER_AUDIENCE_OVERLAP_SQL),
+    "link_reach": (NW.link_reach, NW.LINK_REACH_SQL),
     "score_snapshot_diff": (PJ.score_snapshot_diff, PJ.SCORE_SNAPSHOT_DIFF_SQL),
 }
 
