@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ripple.session import checkpoint_folder
+from ripple.session import checkpoint_folder, work_path
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -18,6 +18,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new table in the shared folder and read it back.
+
+    Like :func:`cut_lineage`, but the table's size is known afterwards.  A checkpoint keeps
+    the planner's estimate, and where each round joins the last one several times, that
+    estimate soon has so many digits that planning takes longer than the work.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def group_row_number(df: DataFrame, keys: list[str], order: list[Column],
                      name: str = "position") -> DataFrame:
     """Number the rows of each key group 1..n in ``order``, without one task per group.

@@ -8,6 +8,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck, tables_dir
+from ripple.plans import account_jobs as AJ
 from ripple.plans import daily_rankings as DR
 from ripple.plans import graph_jobs as GJ
 from ripple.plans import incremental_jobs as IJ2
@@ -16,6 +17,7 @@ from ripple.plans import network_jobs as NW
 from ripple.plans import quality_reports as QR
 from ripple.plans import pagerank_jobs as PJ
 from ripple.plans import ranking_jobs as RJ
+from ripple.plans import term_reports as TR
 
 CASES = {
     "top_influencers": (RJ.top_influencers, RJ.RETWEET_RANKING_SQL),
@@ -65,6 +67,9 @@ CASES = {
     "watchlist_subgraph": (GJ.watchlist_subgraph, GJ.WATCHLIST_SUBGRAPH_SQL),
     "follower_weighted_reach": (GJ.follower_weighted_reach, GJ.FOLLOWER_WEIGHTED_REACH_SQL),
     "influencer_audience_overlap": (NW.influencer_audience_overlap, NW.INFLUENCER_AUDIENCE_OVERLAP_SQL),
+    "account_history_job": (AJ.account_history_job, AJ.ACCOUNT_HISTORY_SQL),
+    "deletion_purge_job": (AJ.deletion_purge_job, AJ.DELETION_PURGE_SQL),
+    "trending_terms_daily": (TR.trending_terms_daily, TR.TRENDING_TERMS_SQL),
     "link_reach": (NW.link_reach, NW.LINK_REACH_SQL),
     "score_snapshot_diff": (PJ.score_snapshot_diff, PJ.SCORE_SNAPSHOT_DIFF_SQL),
 }
