@@ -1,10 +1,10 @@
 """Find phrases: words that stand together far more often than apart.
 
-Frequent phrases are found by dynamic itemset counting.  The documents are dealt into a few
-shards, which are scanned in turn, round and round.  A phrase is counted from the scan after
-the one in which both its subphrases (all words but the last, all but the first) have become
-frequent, until it has seen each shard once.  So phrases of all lengths are counted in the
-same scans, and every count is complete.
+A phrase can only be frequent if both its subphrases (all words but the last, all but the
+first) are.  So phrases are counted by length, each in a scan of its own that leaves out what
+the one before has ruled out.  Which phrases are frequent travels to the tasks as a bitmap
+that grows with their number.  Phrases are counted by the names of their words, 64 bits
+each; only those that may be returned are spelled out.
 """
 
 from __future__ import annotations
@@ -13,165 +13,144 @@ from collections.abc import Iterator
 from dataclasses import replace
 from functools import reduce
 from hashlib import blake2b
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ripple.llm.tables import Versions, saved
-from ripple.llm.words import Alphabet, Words, mix, read_words, slices
+from ripple.llm.packed import take_ranges
+from ripple.llm.tables import saved
+from ripple.llm.words import Alphabet, Words, mix, read_words, run_hashes, slices
+from ripple.session import work_path
+from ripple.sources import fs
 
 # A phrase never crosses one of these; blanks and tabs part its words.
 BREAKS = b".,;:!?\n\v\f\r"
 ALPHABET = Alphabet(BREAKS + b" \t", lower=True)
 LONGEST = 4
-# Which phrases are frequent travels to the tasks as a table of this many slots.  Phrases
-# that share a slot only make others be counted earlier than they need to be.
-SLOTS = 1 << 22
-NEVER = 255
-COUNTED = "high long, low long, stage int, n long"
-SPELLED = "high long, low long, lang string, phrase string"
+# Bits for each frequent phrase, at least.  Phrases that share a bit only make others be
+# counted that need not be.
+BITS_PER_PHRASE = 8
+# Bits in one value of Spark's bitmap functions.
+BITMAP_BITS = 1 << 15
+# Parts in which a language's phrases are ranked before its best are brought together.
+RANKED_PARTS = 16
 
 
 def piece_numbers(words: Words) -> np.ndarray:
-    """For each word, a number that its neighbours share unless a break parts them."""
+    """For each word, a number that its neighbours share unless a break or a text's end parts them."""
     breaks = np.zeros(256, dtype=bool)
     breaks[list(BREAKS)] = True
-    return np.cumsum(breaks[words.buffer], dtype=np.int32)[words.start]
-
-
-def phrase_texts(words: Words, first: np.ndarray, length: int) -> pa.Array:
-    """The phrases of ``length`` words from each ``first`` word on, joined by single spaces."""
-    each = (first[:, None] + np.arange(length)).ravel()
-    size = words.end[each] - words.start[each] + 1
-    ends = np.cumsum(size)
-    source = np.repeat(words.start[each] - (ends - size), size) + np.arange(size.sum())
-    out = np.append(words.buffer, np.uint8(32))[source]
-    out[ends - 1] = 32
-    inner = np.ones(len(out), dtype=bool)
-    inner[ends[length - 1::length] - 1] = False
-    offsets = np.concatenate([[0], ends[length - 1::length] - np.arange(1, len(first) + 1)])
-    return pa.LargeStringArray.from_buffers(
-        len(first), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(out[inner].tobytes()))
-
-
-def due_phrases(batch: pa.RecordBatch, reached: np.ndarray, step: int, shards: int,
-                wanted: np.ndarray | None = None) -> Iterator[tuple]:
-    """The distinct phrases of a slice that are due in a step, for each length.
-
-    ``reached`` has for each slot the step in which a phrase of it became frequent, and
-    ``wanted`` may mark the only slots that matter.  Yields
-    the words, each text's language, the length, and for each phrase its first word, its
-    128-bit name in two halves, how often it occurs and the step in which its count began.
-    """
+    return np.cumsum(breaks[words.buffer], dtype=np.int64)[words.start] + words.text_of()
+
+
+def named_words(batch: pa.RecordBatch) -> tuple[Words, pa.Array]:
+    """The words of a slice, with hashes that differ between languages, and each text's language."""
     words = read_words(batch.column("text"), ALPHABET)
-    if not len(words):
-        return
     langs = batch.column("lang").dictionary_encode()
     salts = np.array([int.from_bytes(blake2b(name.encode(), digest_size=8).digest(), "little")
                       for name in langs.dictionary.to_pylist()], dtype=np.uint64)
     lang = langs.indices.to_numpy()[words.text_of()]
-    other = replace(words, hash=mix(words.hash + np.uint64(1)))
-    piece, text_end, at = piece_numbers(words), words.text_end(), np.arange(len(words))
-    shorter = None
-    for length in range(1, LONGEST + 1):
-        names = mix(words.runs(length) + salts[lang])
-        slots = slot_of(names)
-        if length == 1:
-            due = at if step < shards else at[:0]
-            since = np.zeros(len(words), dtype=np.int32)
-        else:
-            since = np.full(len(words), NEVER + 1, dtype=np.int32)
-            since[:-1] = np.maximum(shorter[:-1], shorter[1:]).astype(np.int32) + 1
-            fits = at + length <= text_end
-            fits[fits] = piece[at[fits] + length - 1] == piece[at[fits]]
-            due = np.flatnonzero(fits & (since <= step) & (since + shards > step))
-        due = due if wanted is None else due[wanted[slots[due]]]
-        if len(due):
-            found, chosen, times = np.unique(names[due], return_index=True, return_counts=True)
-            first = due[chosen]
-            yield words, lang, langs.dictionary, length, first, found, other.runs(length)[first], times, since[first]
-        shorter = reached[slots]
-
-
-def slot_of(names: np.ndarray) -> np.ndarray:
-    return (names & np.uint64(SLOTS - 1)).astype(np.int32)
-
-
-def count_phrases(batch: pa.RecordBatch, reached: np.ndarray, step: int, shards: int) -> Iterator[pa.RecordBatch]:
-    for _, _, _, length, _, high, low, times, since in due_phrases(batch, reached, step, shards):
-        yield pa.RecordBatch.from_arrays([
-            pa.array(high.view(np.int64)), pa.array(low.view(np.int64)),
-            pa.array(since * np.int32(LONGEST + 1) + np.int32(length)), pa.array(times.astype(np.int64)),
-        ], names=["high", "low", "stage", "n"])
-
-
-def spell_phrases(batch: pa.RecordBatch, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The texts of phrases whose slot is marked as ``frequent``."""
-    at_once = np.zeros(SLOTS, dtype=np.uint8)
-    for words, lang, langs, length, first, high, low, _, _ in due_phrases(batch, at_once, 1, 2, frequent):
-        yield pa.RecordBatch.from_arrays([
-            pa.array(high.view(np.int64)), pa.array(low.view(np.int64)),
-            pc.take(langs, pa.array(lang[first])).cast(pa.string()),
-            phrase_texts(words, first, length).cast(pa.string()),
-        ], names=["high", "low", "lang", "phrase"])
-
-
-def frequent_phrases(docs: DataFrame, least: int = 30, shards: int = 3) -> tuple[DataFrame, DataFrame]:
+    return replace(words, hash=mix(words.hash + salts[lang])), batch.column("lang")
+
+
+def count_words(batch: pa.RecordBatch) -> pa.RecordBatch:
+    words, langs = named_words(batch)
+    names, first, times = np.unique(words.hash, return_index=True, return_counts=True)
+    size = words.end - words.start
+    spelled = pa.LargeStringArray.from_buffers(
+        len(first), pa.py_buffer(np.concatenate([[0], np.cumsum(size[first])]).astype(np.int64)),
+        pa.py_buffer(take_ranges(words.buffer, words.start, size, first).tobytes()))
+    return pa.RecordBatch.from_arrays([
+        pa.array(names.view(np.int64)), pc.take(langs, pa.array(words.text_of()[first])),
+        spelled.cast(pa.string()), pa.array(times.astype(np.int64)),
+    ], names=["name", "lang", "word", "n"])
+
+
+def marked(bitmap: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """Whether the bit of each name is set."""
+    bit = names & np.uint64(8 * len(bitmap) - 1)
+    return bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 == 1
+
+
+def count_phrases(batch: pa.RecordBatch, length: int, frequent: np.ndarray, shard: int, shards: int) -> pa.RecordBatch:
+    """The phrases of ``length`` words in one shard whose subphrases are both marked as ``frequent``."""
+    words, _ = named_words(batch)
+    piece, known = piece_numbers(words), marked(frequent, words.runs(length - 1))
+    due = np.flatnonzero(known[:-1] & known[1:])
+    due = due[due + length <= len(words)]
+    due = due[piece[due] == piece[due + length - 1]]
+    names = words.runs(length)[due]
+    if shards > 1:
+        chosen = (names >> np.uint64(32)) % np.uint64(shards) == shard
+        due, names = due[chosen], names[chosen]
+    _, first, times = np.unique(names, return_index=True, return_counts=True)
+    columns = [pa.array(words.hash[due[first] + k].view(np.int64)) for k in range(length)]
+    return pa.RecordBatch.from_arrays([*columns, pa.array(times.astype(np.int64))], names=[*_columns(length), "n"])
+
+
+def _columns(length: int) -> list[str]:
+    return [f"word{k}" for k in range(length)]
+
+
+def share_bitmap(phrases: DataFrame, length: int) -> str:
+    """Mark phrases (``names``) of one length in a bitmap and hand the file to every executor."""
+    bits = max(BITMAP_BITS, 1 << (BITS_PER_PHRASE * phrases.count()).bit_length())
+
+    def place(batches):
+        for batch in batches:
+            names = batch.column("names").flatten().to_numpy().view(np.uint64)
+            bit = run_hashes(names, length)[::length] & np.uint64(bits - 1)
+            # Spark's bitmap functions count from one.
+            yield pa.RecordBatch.from_arrays([pa.array(bit.astype(np.int64) + 1)], names=["bit"])
+
+    parts = phrases.select("names").mapInArrow(place, "bit long").groupBy(
+        F.bitmap_bucket_number("bit").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bitmap")).toArrow()
+    bitmap = np.zeros((bits // BITMAP_BITS, BITMAP_BITS // 8), dtype=np.uint8)
+    for part, content in zip(parts["part"].to_pylist(), parts["bitmap"], strict=True):
+        bitmap[part - 1] = np.frombuffer(content.as_buffer(), dtype=np.uint8)
+    spark = phrases.sparkSession
+    path = work_path(spark, "frequent-phrases")
+    fs.write_bytes(spark, path, bitmap.tobytes())
+    spark.sparkContext.addFile(path)
+    return path.rsplit("/", 1)[-1]
+
+
+def frequent_phrases(docs: DataFrame, least: int = 30, shards: int = 1) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to four words that occur at least ``least`` times in a language.
 
-    Reads ``doc_id``, ``lang`` and ``text``.  Returns them (``lang``, ``phrase``, ``words``,
-    ``n``), and the number of all words of each language (``lang``, ``total``).
+    Reads ``lang`` and ``text``.  Returns the phrases (``names``, those of their words, and
+    ``n``), and all words (``name``, ``lang``, ``word``, ``n``).  The phrases of each length
+    are counted in ``shards`` scans, of which the disk holds one at a time.
     """
-    shard = F.pmod(F.xxhash64("doc_id"), F.lit(shards))
-    texts = docs.select(shard.alias("shard"), F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
+    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                         F.coalesce("text", F.lit("")).alias("text"))
-    reached = np.full(SLOTS, NEVER, dtype=np.uint8)
-    frequent = np.zeros(SLOTS, dtype=bool)
-    # Phrases are counted by name alone; only the frequent ones are spelled out at the end.
-    length, since = F.col("stage") % (LONGEST + 1), F.floor(F.col("stage") / (LONGEST + 1))
-    versions, complete, last, running = Versions("phrase-counts"), [], 0, None
-    for step in count():
-        now = reached.copy()
-
-        def scan(batches, now=now, step=step):
-            for batch in slices(batches):
-                yield from count_phrases(batch, now, step, shards)
-
-        found = texts.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(scan, COUNTED)
-        running = versions.save((found if running is None else found.unionByName(running)).groupBy("high", "low").agg(
-            F.min("stage").alias("stage"), F.sum("n").alias("n")))
-        often = running.where(F.col("n") >= least)
-        # At most one row per slot and kind, however large the corpus is.
-        slots = often.select(F.col("high").bitwiseAND(SLOTS - 1).cast("int").alias("slot"),
-                             (length < LONGEST).alias("grows")).distinct().toArrow()
-        marked, grows = slots["slot"].to_numpy(), slots["grows"].to_numpy()
-        frequent[marked] = True
-        new = marked[grows & (reached[marked] == NEVER)]
-        reached[new] = step
-        last = step if len(new) else last
-        complete.append(saved(often.where(since + shards - 1 <= step).select(
-            "high", "low", length.alias("words"), "n"), "phrases"))
-        if step >= last + shards:
-            break
-        running = running.where(since + shards - 1 > step)
-
-    def spell(batches):
-        for batch in slices(batches):
-            yield from spell_phrases(batch, frequent)
-
-    spelled = texts.select("lang", "text").mapInArrow(spell, SPELLED)
-    phrases = saved(spelled.join(reduce(DataFrame.unionByName, complete), ["high", "low"]).select(
-        "lang", "phrase", "words", "n").distinct(), "phrases")
-    pieces = F.regexp_count("text", F.lit(r"[^\x20\x09.,;:!?\x0A-\x0D]+"))
-    return phrases, texts.groupBy("lang").agg(F.sum(pieces).alias("total"))
-
-
-def _words(first: int | str, length: str) -> str:
-    return f"array_join(slice(split(phrase, ' '), {first}, {length}), ' ')"
+
+    def scan_words(batches):
+        yield from map(count_words, slices(batches))
+
+    words = saved(texts.mapInArrow(scan_words, "name long, lang string, word string, n long").groupBy(
+        "name", "lang", "word").agg(F.sum("n").alias("n")), "words")
+    found = [words.where(F.col("n") >= least).select(F.array("name").alias("names"), "n")]
+    for length in range(2, LONGEST + 1):
+        file, columns = share_bitmap(found[-1], length - 1), _columns(length)
+        parts = []
+        for shard in range(shards):
+
+            def scan(batches: Iterator, file=file, length=length, shard=shard):
+                frequent = np.memmap(SparkFiles.get(file), dtype=np.uint8, mode="r")
+                for batch in slices(batches):
+                    yield count_phrases(batch, length, frequent, shard, shards)
+
+            counted = texts.mapInArrow(scan, ", ".join(f"{name} long" for name in [*columns, "n"]))
+            parts.append(saved(counted.groupBy(*columns).agg(F.sum("n").alias("n")).where(
+                F.col("n") >= least).select(F.array(*columns).alias("names"), "n"), "phrases"))
+        found.append(reduce(DataFrame.unionByName, parts))
+    return reduce(DataFrame.unionByName, found), words
 
 
 def score_cuts(phrases: DataFrame) -> DataFrame:
@@ -180,25 +159,31 @@ def score_cuts(phrases: DataFrame) -> DataFrame:
     The score is ``2000000 * a / (l + r)``, rounded down, for parts with counts ``l`` and
     ``r``: a million if the parts only occur together.  Of equal cuts the first counts.
     """
-    cuts = phrases.where("words > 1").withColumn("k", F.explode(F.expr("sequence(1, words - 1)"))).selectExpr(
-        "lang", "phrase", "words", "n as a", "k", f"{_words(1, 'k')} as left_part", f"{_words('k + 1', 'words')} as right_part")
+    cuts = phrases.where("size(names) > 1").withColumn("k", F.explode(F.expr("sequence(1, size(names) - 1)"))).selectExpr(
+        "names", "n as a", "k", "slice(names, 1, k) as left_part", "slice(names, k + 1, size(names)) as right_part")
     for part, name in (("left_part", "l"), ("right_part", "r")):
-        cuts = cuts.join(phrases.select("lang", F.col("phrase").alias(part), F.col("n").alias(name)), ["lang", part])
+        cuts = cuts.join(phrases.select(F.col("names").alias(part), F.col("n").alias(name)), part)
     # Decimals, as the product may need more than 64 bits.
     score = F.expr("(cast(a as decimal(20,0)) * 2000000) div (cast(l as decimal(20,0)) + r)")
-    lowest = cuts.groupBy("lang", "phrase", "words", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
-    return lowest.select("lang", "phrase", "words", "a", "cut.l", "cut.r", "cut.score")
+    lowest = cuts.groupBy("names", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
+    return lowest.select("names", "a", "cut.l", "cut.r", "cut.score")
 
 
 def _within_longer(phrases: DataFrame) -> DataFrame:
     """For each phrase inside a longer one, the largest count of such a longer one."""
-    inner = phrases.where("words > 2").withColumn("length", F.explode(F.expr("sequence(2, words - 1)"))).withColumn(
-        "first", F.explode(F.expr("sequence(1, words - length + 1)")))
-    return inner.selectExpr("lang", "n", f"{_words('first', 'length')} as phrase").groupBy("lang", "phrase").agg(
-        F.max("n").alias("longer"))
+    inner = phrases.where("size(names) > 2").withColumn("length", F.explode(F.expr("sequence(2, size(names) - 1)"))).withColumn(
+        "first", F.explode(F.expr("sequence(1, size(names) - length + 1)")))
+    return inner.selectExpr("n", "slice(names, first, length) as names").groupBy("names").agg(F.max("n").alias("longer"))
+
+
+def spell(phrases: DataFrame, words: DataFrame) -> DataFrame:
+    """Add ``lang`` and ``phrase``, the words joined by single spaces, to distinct ``names``."""
+    each = phrases.select("names", F.posexplode("names").alias("at", "name")).join(words.select("name", "lang", "word"), "name")
+    spelled = each.groupBy("names", "lang").agg(F.array_sort(F.collect_list(F.struct("at", "word"))).alias("found"))
+    return phrases.join(spelled.select("names", "lang", F.array_join("found.word", " ").alias("phrase")), "names")
 
 
-def mine_phrases(docs: DataFrame, least: int = 30, percent: int = 80, top: int = 2000, shards: int = 3) -> DataFrame:
+def mine_phrases(docs: DataFrame, least: int = 30, percent: int = 80, top: int = 2000, shards: int = 1) -> DataFrame:
     """The strongest phrases of two to four words of each language.
 
     Words are what blanks and tabs separate, with A-Z lower-cased; phrases don't cross
@@ -211,11 +196,15 @@ def mine_phrases(docs: DataFrame, least: int = 30, percent: int = 80, top: int =
     null text has no words, and repeated rows count as often as they occur.  An empty table
     gives no rows.
     """
-    phrases, totals = frequent_phrases(docs, least, shards)
+    phrases, words = frequent_phrases(docs, least, shards)
     repeated = F.col("longer").cast("decimal(20,0)") * 100 >= F.col("a").cast("decimal(20,0)") * percent
-    kept = score_cuts(phrases).join(_within_longer(phrases), ["lang", "phrase"], "left").where(
-        F.coalesce(~repeated, F.lit(True)))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    kept = score_cuts(phrases).join(_within_longer(phrases), "names", "left").where(
+        F.coalesce(~repeated, F.lit(True))).drop("longer")
+    ranked = spell(kept, words.where(F.col("n") >= least)).withColumn(
+        "part", F.pmod(F.xxhash64("names"), F.lit(RANKED_PARTS)))
+    for keys in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     return ranked.join(totals, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", F.col("total").alias("n"), "score")

@@ -4,9 +4,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark import SparkFiles
 
-from ripple.llm.phrase_mining import mine_phrases
+from ripple.llm.phrase_mining import marked, mine_phrases, share_bitmap
 
 SCHEMA = "doc_id long, text string, lang string"
 
@@ -66,3 +68,13 @@ def test_empty_table_and_clashing_columns(spark):
     rows = [(i, "good day", "en", 7, "x") for i in range(30)]
     found = mine_phrases(spark.createDataFrame(rows, SCHEMA + ", n long, phrase string"))
     assert [tuple(row) for row in found.collect()] == [("en", 1, "good day", 30, 30, 30, 60, 1000000)]
+
+
+def test_rare_phrases_are_left_out_however_many_are_frequent(spark):
+    for frequent in (0, 1_000, 300_000):
+        phrases = spark.range(frequent).selectExpr("array(xxhash64(id)) as names")
+        bitmap = np.fromfile(SparkFiles.get(share_bitmap(phrases, 1)), dtype=np.uint8)
+        others = np.random.default_rng(1).integers(0, 1 << 63, 100_000).astype(np.uint64)
+        assert marked(bitmap, others).mean() < 0.13
+        # Each frequent phrase has its bit, and few share one.
+        assert frequent * 0.9 <= np.unpackbits(bitmap).sum() <= frequent
