@@ -27,8 +27,12 @@ from ripple.sources import fs
 
 ALPHABET = Alphabet(WHITE_SPACE, lower=False)
 LEXICON_WORDS = 50_000
+# Text encoded at once; its words and ids take a multiple of this.
+ENCODED_BYTES = 2 << 20
 # Ids decoded at once; their text takes a multiple of this.
 DECODED_BYTES = 1 << 20
+# Words merged at once; each takes some hundred bytes until it is one array with the others.
+MERGED_WORDS = 1 << 13
 
 
 def vocabulary_file(path: str | None = None) -> str:
@@ -78,6 +82,11 @@ class Merger:
 
     def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, one word after the other, and the number of ids of each."""
+        found = [self._encode(words[k:k + MERGED_WORDS]) for k in range(0, max(len(words), 1), MERGED_WORDS)]
+        ids, counts = zip(*found, strict=True)
+        return np.concatenate(ids), np.concatenate(counts)
+
+    def _encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         parts = [(k, part) for k, word in enumerate(words)
                  for part in self.find_special.split(word.decode(errors="replace")) if part]
         plain = [part for _, part in parts if part not in self.special]
@@ -172,7 +181,7 @@ def encode(docs: DataFrame, tokenizer_json: str, lexicon_words: int = LEXICON_WO
 
     def run(batches):
         merger, lexicon = Merger(tokenizer_json), Lexicon(SparkFiles.get(name))
-        for batch in slices(batches):
+        for batch in slices(batches, limit=ENCODED_BYTES):
             words = read_words(batch.column("text"), ALPHABET)
             _, at, which = np.unique(words.hash, return_index=True, return_inverse=True)
             number = lexicon.find(words.buffer, words.start[at], words.end[at])

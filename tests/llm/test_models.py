@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,17 @@ def _texts(n, seed, extra=()):
                         for _ in range(rnd.randrange(20, 90))), *extra]) for _ in range(n)]
 
 
+def test_memory_for_unseen_words_is_bounded():
+    merger = word_bpe.Merger(word_bpe.vocabulary_file())
+    words = [b"made%dup" % k for k in range(60_000)]
+    tracemalloc.start()
+    ids, counts = merger.encode(words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(counts) == len(words) and counts.sum() == len(ids)
+    assert peak < 30 << 20, peak
+
+
 def test_toxic_words_are_found_in_disguise():
     # The insults and their disguises are made up for the test.
     texts = pd.Series([f"{a} {w} {b}" for k, w in enumerate(["idiot", "moron"] * 30)
