@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ripple.llm.packed import BLOCK, bucket_count, by_bucket, pack, take_ranges
+from ripple.llm.tables import saved
 from ripple.llm.words import WHITE_SPACE, Alphabet, Words, mix, read_words, slices
 
 WINDOW = 13
@@ -225,6 +226,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
             ], names=["doc_id", "n_words", "n_removed", "kept_text"])
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
+    # Saved, so that the shuffled windows leave the disk before the texts are shuffled.
+    spans = saved(repeated_spans(docs), "repeated-spans").groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
     return docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         cut, "doc_id long, n_words long, n_removed long, kept_text string")

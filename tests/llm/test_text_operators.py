@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from ripple.llm import decontamination, exact_dedup, line_dedup, ngram_join, substring_dedup, url_filter
+from ripple.llm.tables import SHUFFLE_CLEANUP
 from ripple.llm.words import WHITE_SPACE, Alphabet, read_words
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -157,3 +160,18 @@ def test_a_common_phrase_alone_is_no_repeat():
     records, hashes = substring_dedup._anchor_records(words, np.arange(count))
     assert len(records) > count
     assert not len(substring_dedup._repeated_windows(records, hashes)[0])
+
+
+def test_shuffled_windows_leave_the_disk_before_the_texts_are_cut(spark, docs):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {str(path) for folder in blocks.localDirs() for path in Path(folder.getAbsolutePath()).rglob("shuffle_*")}
+    before = files()
+    kept = substring_dedup.drop_repeated_passages(docs)
+    # The packed windows are no longer part of what is left to compute.
+    assert "records" not in kept._jdf.queryExecution().optimizedPlan().toString()
+    for _ in range(50):
+        if files() <= before:
+            break
+        time.sleep(0.1)
+    assert files() <= before
+    assert spark.conf.get(SHUFFLE_CLEANUP) == "false"
