@@ -12,8 +12,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# Buckets per shuffle partition; a task holds the records of one at a time.
+# Buckets per shuffle partition at most; a task holds the records of one at a time.
 BUCKETS_PER_PARTITION = 4
+# Records that one bucket may well hold before a partition is cut into more of them.
+BUCKET_RECORDS = 500_000
 BLOCK = "bucket int, records binary, extra binary"
 # Records brought together in a task before they travel on.
 FLUSH_RECORDS = 500_000
@@ -23,8 +25,16 @@ def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def bucket_count(df: DataFrame) -> int:
-    return BUCKETS_PER_PARTITION * _partitions(df)
+def bucket_count(df: DataFrame, records: int | None = None) -> int:
+    """How many buckets to deal records into, of which there are about ``records`` if known.
+
+    Every task sends a block to each bucket, so few records in many partitions would travel
+    as a great many tiny blocks.  They get one bucket per partition.
+    """
+    partitions = _partitions(df)
+    if records is None:
+        return BUCKETS_PER_PARTITION * partitions
+    return partitions * min(BUCKETS_PER_PARTITION, 1 + records // (BUCKET_RECORDS * partitions))
 
 
 def pack(keys: np.ndarray, buckets: int, records: np.ndarray,

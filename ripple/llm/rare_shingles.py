@@ -27,6 +27,8 @@ HALVED = 128
 # Shingles that this many in about 10,000 sampled documents hold are the last in the order.
 # They need no counting, so no task receives all sets that hold a very common shingle.
 SAMPLE, COMMON, MOST_COMMON = 10_000, 25, 100_000
+# Bytes of text for each shingle, to tell how many records there will be.
+SHINGLE_BYTES = 5
 
 # A code is, from the top bit down: whether the record needs no counting (1 bit), how common
 # the shingle is (6), whether it speaks for a halved set (1), and the shingle's hash (56).
@@ -37,8 +39,8 @@ ZERO = 1 << 40
 COMMON_RANK = 56
 
 
-def common_shingles(docs: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Very common shingles in order, and how common each is.
+def common_shingles(docs: DataFrame, length: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Very common shingles of ``rows`` documents in order, and how common each is.
 
     The sample only decides on the order of shingles, never on which sets are linked.
     """
@@ -47,7 +49,7 @@ def common_shingles(docs: DataFrame, length: int) -> tuple[np.ndarray, np.ndarra
             yield pa.RecordBatch.from_arrays(
                 [pa.array(shingle_sets(batch.column("text"), length)[0].view(np.int64))], names=["shingle"])
 
-    share = min(1.0, SAMPLE / max(docs.count(), 1))
+    share = min(1.0, SAMPLE / max(rows, 1))
     counts = docs.select("text").sample(share, seed=1).mapInArrow(spell, "shingle long").groupBy("shingle").agg(
         F.count("*").alias("n")).where(F.col("n") >= COMMON)
     found = counts.orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).toArrow()
@@ -125,7 +127,9 @@ def rarest_shingles(records: np.ndarray) -> np.ndarray:
 
 def link_by_rare_shingles(docs: DataFrame, length: int, percent: int) -> DataFrame:
     """Edges (``a``, ``b``) between names of sets, which connect all that can be similar."""
-    common, buckets = common_shingles(docs, length), bucket_count(docs)
+    size = docs.agg(F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes")).first()
+    common = common_shingles(docs, length, size["rows"])
+    buckets = bucket_count(docs, (size["bytes"] or 0) // SHINGLE_BYTES)
 
     def send(records):
         settled = records["code"] >= SETTLED

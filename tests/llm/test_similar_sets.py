@@ -5,6 +5,7 @@ import pytest
 
 from ripple.llm.blocks import join_labels
 from ripple.llm.ngram_join import InvertedIndex
+from ripple.llm.packed import BUCKETS_PER_PARTITION, bucket_count
 
 
 def similar(a, b, percent):
@@ -36,3 +37,10 @@ def test_copies_with_changes_are_linked_as_by_all_pairs(seed, percent):
     found = join_labels(InvertedIndex(sets, percent), list(range(len(sets))))
     pairs = {(expected[i], found[i]) for i in range(len(sets))}
     assert len(pairs) == len(set(expected)) == len(set(found.values()))
+
+
+def test_few_records_travel_in_one_block_per_task_and_partition(spark):
+    docs = spark.range(1)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert bucket_count(docs, 0) == bucket_count(docs, 1000) == partitions
+    assert bucket_count(docs, 1 << 40) == bucket_count(docs) == BUCKETS_PER_PARTITION * partitions
