@@ -78,8 +78,8 @@ class RoundStore:
         return saved, observation.get
 
 
-# Edges per partition of the cached link table.
-LINKS_PER_PARTITION = 1_000_000
+# Edges per partition of the cached link table: few enough that every round uses many cores.
+LINKS_PER_PARTITION = 250_000
 
 
 def link_table(edges: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -92,3 +92,10 @@ def test_not_converging_within_the_limit_raises(spark):
     df = spark.createDataFrame(random_edges(5), "src string, dst string")
     with pytest.raises(PR.NotConverged):
         PR.pagerank_converged(df, max_iter=2)
+
+
+def test_links_of_a_middling_graph_are_dealt_over_several_tasks(spark):
+    edges = spark.range(600_000).selectExpr("cast(id % 1000 as string) as src", "cast(id div 1000 as string) as dst")
+    links = PR.cached_links(edges)
+    assert links.rdd.getNumPartitions() == 3 and links.count() == 600_000
+    links.unpersist()
