@@ -2,14 +2,12 @@
 
 Documents that share one of their rarest shingles form blocks, outside of which no document
 has a similar one.  Within a block each set searches an inverted index for the sets that
-occur in enough of its lists (T-occurrence search).  DivideSkip (Li, Lu and Lu, 2008) merges
-the short lists with a heap and probes the long ones by bisection.
+occur in enough of its lists (T-occurrence search).  As in DivideSkip (Li, Lu and Lu, 2008),
+the short lists are merged, by counting, and the long ones are probed by bisection.
 """
 
 from __future__ import annotations
 
-import heapq
-from itertools import groupby
 from math import log2
 
 import numpy as np
@@ -19,7 +17,7 @@ from ripple.llm.blocks import TASK_SETS, TASK_SHINGLES, group_documents
 from ripple.llm.rare_shingles import link_by_rare_shingles
 from ripple.llm.shingles import overlap_needed
 
-# Weight of a heap step against a probe, as the method's authors tuned it.
+# Weight of a merge step against a probe, as the method's authors tuned it.
 MU = 0.01
 
 
@@ -63,8 +61,9 @@ class InvertedIndex:
         lists = [self.owner[a:a + n] for a, n in zip(self.first[at].tolist(), self.size[at].tolist(), strict=True)]
         long = min(least - 1, int(least / (MU * log2(len(lists[-1]) + 1) + 1)))
         short, long = lists[:len(lists) - long], lists[len(lists) - long:]
-        merged = [(other, sum(1 for _ in hits)) for other, hits in groupby(heapq.merge(*(x.tolist() for x in short)))]
-        other, count = np.array(merged, dtype=np.int64).reshape(-1, 2).T
+        count = np.bincount(np.concatenate(short))
+        other = np.flatnonzero(count)
+        count = count[other]
         needed = overlap_needed(len(query), self.lengths[other], self.percent)
         for left, probed in zip(range(len(long), 0, -1), long, strict=True):
             able = self.alive[other] & (count + left >= needed)
